@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from genmix.operators import approx, events, kpi, mix, quality, readings, series
 from genmix.operators import generation as gen
-from genmix.operators import kpi, mix, series
-from genmix.sources import tables
+from genmix.session import run_dir
+from genmix.sources import store, tables
 
 
 def _g(spark: SparkSession, root: str) -> DataFrame:
@@ -162,3 +163,93 @@ def generation_mix_by_area(spark: SparkSession, root: str) -> DataFrame:
 
 def area_low_carbon_ranking(spark: SparkSession, root: str) -> DataFrame:
     return mix.area_low_carbon_ranking(_g(spark, root), tables.grid_areas(spark, root))
+
+
+# Data quality.
+def validation_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.validation_report(_g(spark, root))
+
+
+def validation_by_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.validation_by_report(tables.fuel_output(spark, root),
+                                        tables.report_log(spark, root))
+
+
+def null_rate_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.null_rate_profile(tables.fuel_output(spark, root))
+
+
+def quality_code_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quality_code_distribution(_g(spark, root))
+
+
+def fuel_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return quality.fuel_name_variants(tables.fuel_output(spark, root))
+
+
+def missing_hours_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.missing_hours_report(tables.fuel_output(spark, root))
+
+
+def duplicate_grain_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_grain_report(tables.fuel_output(spark, root))
+
+
+def report_summary(spark: SparkSession, root: str) -> DataFrame:
+    return quality.report_summary(tables.fuel_output(spark, root), tables.report_log(spark, root))
+
+
+def area_freshness(spark: SparkSession, root: str) -> DataFrame:
+    return quality.area_freshness(tables.grid_areas(spark, root), tables.report_log(spark, root),
+                                  _g(spark, root))
+
+
+def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Split the rows into clean and quarantine tables; return the quarantine as written."""
+    out = run_dir(spark, "quarantine_bad_rows")
+    split = store.write_split(quality.with_reasons(tables.fuel_output(spark, root)), out)
+    return split.quarantine
+
+
+def dedupe_exact_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Write the distinct fuel rows as a table and return it as written."""
+    out = run_dir(spark, "dedupe_exact_rows")
+    quality.dedupe_exact_rows(tables.fuel_output(spark, root)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+# Readings.
+def current_readings(spark: SparkSession, root: str) -> DataFrame:
+    return readings.current_readings(tables.fuel_output(spark, root),
+                                     tables.report_log(spark, root))
+
+
+def revision_changes(spark: SparkSession, root: str) -> DataFrame:
+    return readings.revision_changes(tables.fuel_output(spark, root),
+                                     tables.report_log(spark, root))
+
+
+# Signals.
+def nuclear_outage_days(spark: SparkSession, root: str) -> DataFrame:
+    return events.nuclear_outage_days(_g(spark, root))
+
+
+def renewable_exceeds_nuclear_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return events.renewable_exceeds_nuclear_streaks(_g(spark, root))
+
+
+def output_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    return events.output_anomaly_scores(tables.fuel_output(spark, root))
+
+
+# Approximate summaries.
+def approx_output_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_output_quantiles(_g(spark, root))
+
+
+def approx_distinct_grain(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_grain(tables.fuel_output(spark, root))
+
+
+def approx_generation_mix_sample(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_generation_mix_sample(_g(spark, root))
