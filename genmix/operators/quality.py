@@ -36,11 +36,13 @@ def validation_report(g: DataFrame, min_records: int = DEFAULT_MIN_RECORDS) -> D
                    F.count_if(F.col("timestamp").isNull()).alias("nulls"),
                    F.count("output_mwh").alias("outputs"))
     n, nulls, outputs = F.col("n"), F.col("nulls"), F.col("outputs")
-    rows = F.array(
-        F.struct(F.lit("not_empty").alias("rule"), n.alias("observed"), (n > 0).alias("passed")),
-        F.struct(F.lit("timestamps_present"), nulls, nulls == 0),
-        F.struct(F.lit("outputs_present"), outputs, outputs > 0),
-        F.struct(F.lit("min_records"), n, n >= F.lit(min_records)))
+    def rule(name, observed, passed):
+        return F.struct(F.lit(name).alias("rule"), observed.alias("observed"),
+                        passed.alias("passed"))
+    rows = F.array(rule("not_empty", n, n > 0),
+                   rule("timestamps_present", nulls, nulls == 0),
+                   rule("outputs_present", outputs, outputs > 0),
+                   rule("min_records", n, n >= F.lit(min_records)))
     return counts.select(F.inline(rows)).select(
         "rule", F.col("observed").cast("bigint"), "passed")
 

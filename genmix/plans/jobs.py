@@ -10,11 +10,20 @@ folder (``spark.checkpoint.dir``) and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from genmix.operators import approx, events, kpi, mix, quality, readings, series
 from genmix.operators import generation as gen
+from genmix.plans import merge, refresh
+from genmix.schema import FUEL_OUTPUT, GENERATION_COLUMNS, RECORD_COLUMNS, REPORT_FILES
 from genmix.session import run_dir
-from genmix.sources import store, tables
+from genmix.sources import reports, snapshots, store, tables
+
+LOADED_REPORTS = T.StructType([REPORT_FILES["file_id"]] + [FUEL_OUTPUT[c] for c in RECORD_COLUMNS])
+QUARANTINED_FILES = T.StructType([REPORT_FILES["file_id"], REPORT_FILES["path"],
+                                  REPORT_FILES["landed_at"],
+                                  T.StructField("reason", T.StringType())])
 
 
 def _g(spark: SparkSession, root: str) -> DataFrame:
@@ -253,3 +262,70 @@ def approx_distinct_grain(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_generation_mix_sample(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_generation_mix_sample(_g(spark, root))
+
+
+# Landed XML reports.
+def _files(spark: SparkSession, root: str) -> DataFrame:
+    return tables.report_files(spark, root)
+
+
+def first_hour_sample(spark: SparkSession, root: str) -> DataFrame:
+    return reports.first_hour_sample(reports.parse_reports(_files(spark, root)))
+
+
+def landed_file_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return reports.file_inventory(_files(spark, root))
+
+
+def _bulk_load(spark: SparkSession, root: str, name: str) -> refresh.LoadResult:
+    out = run_dir(spark, name)
+    return refresh.load_reports(_files(spark, root), f"{out}/rows", f"{out}/quarantine")
+
+
+def load_landed_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Load every parsing landed file; return the loaded rows as written."""
+    result = _bulk_load(spark, root, "load_landed_reports")
+    return spark.read.schema(LOADED_REPORTS).parquet(result.rows_path)
+
+
+def report_parse_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Load every parsing landed file; return the quarantined files as written."""
+    result = _bulk_load(spark, root, "report_parse_quarantine")
+    return spark.read.schema(QUARANTINED_FILES).parquet(result.quarantine_path).select(
+        "file_id", "path", "reason")
+
+
+def refresh_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh a new generation table from all landed files; return what is current."""
+    out = run_dir(spark, "refresh_snapshot")
+    refresh.refresh(_files(spark, root), out)
+    return refresh.current_generation(spark, out)
+
+
+def publish_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the generation table of all loaded rows; return the snapshot as read back."""
+    out = run_dir(spark, "publish_snapshot")
+    records = tables.fuel_output(spark, root).select(*RECORD_COLUMNS)
+    snapshots.publish_snapshot(gen.record_generation_table(records), out)
+    return refresh.current_generation(spark, out)
+
+
+def read_current_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Load each logged report as its own snapshot in landing order; read what is current."""
+    out = run_dir(spark, "read_current_snapshot")
+    rows = tables.fuel_output(spark, root)
+    g = (gen.with_generation_columns(rows)
+         .withColumn("load_key", F.col("report_id").cast("string"))
+         .select(*GENERATION_COLUMNS, "load_key"))
+    order = readings.report_order(tables.report_log(spark, root)).select(
+        F.col("report_id").cast("string").alias("load_key"),
+        F.struct("landed_at", "report_id").alias("load_order"))
+    refresh.publish_loads(g, order, out)
+    return refresh.current_generation(spark, out)
+
+
+def merge_revised_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Merge all logged reports into a keyed readings table; return the table."""
+    out = run_dir(spark, "merge_revised_readings")
+    merge.merge_reports(tables.fuel_output(spark, root), tables.report_log(spark, root), out)
+    return merge.read_readings(spark, out)
