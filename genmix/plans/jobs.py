@@ -19,6 +19,9 @@ from genmix.plans import merge, refresh
 from genmix.schema import FUEL_OUTPUT, GENERATION_COLUMNS, RECORD_COLUMNS, REPORT_FILES
 from genmix.session import run_dir
 from genmix.sources import reports, snapshots, store, tables
+from genmix.streaming import aggregates as live
+from genmix.streaming import ingest, sinks
+from genmix.streaming import sources as stream_sources
 
 LOADED_REPORTS = T.StructType([REPORT_FILES["file_id"]] + [FUEL_OUTPUT[c] for c in RECORD_COLUMNS])
 QUARANTINED_FILES = T.StructType([REPORT_FILES["file_id"], REPORT_FILES["path"],
@@ -329,3 +332,51 @@ def merge_revised_readings(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "merge_revised_readings")
     merge.merge_reports(tables.fuel_output(spark, root), tables.report_log(spark, root), out)
     return merge.read_readings(spark, out)
+
+
+# Streams over the stored tables (each run reads what has landed, then stops).
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    out = run_dir(spark, name)
+    return f"{out}/table", f"{out}/checkpoint"
+
+
+def stream_flatten_reports(spark: SparkSession, root: str) -> DataFrame:
+    target, checkpoint = _stream_dirs(spark, "stream_flatten_reports")
+    ingest.flatten_on_arrival(stream_sources.table_stream(spark, root, "report_files"),
+                              target, checkpoint).awaitTermination()
+    return ingest.read_appended(spark, target)[0]
+
+
+def refresh_on_arrival(spark: SparkSession, root: str) -> DataFrame:
+    target, checkpoint = _stream_dirs(spark, "refresh_on_arrival")
+    ingest.refresh_on_arrival(stream_sources.table_stream(spark, root, "report_files"),
+                              target, checkpoint).awaitTermination()
+    return refresh.current_generation(spark, target)
+
+
+def _published(spark: SparkSession, aggregate: DataFrame, name: str) -> DataFrame:
+    target, checkpoint = _stream_dirs(spark, name)
+    sinks.publish_each_batch(aggregate, target, checkpoint).awaitTermination()
+    return snapshots.read_current_snapshot(spark, target, aggregate.schema)
+
+
+def stream_hourly_by_type(spark: SparkSession, root: str) -> DataFrame:
+    rows = stream_sources.table_stream(spark, root, "fuel_output")
+    return _published(spark, live.hourly_by_area_type(rows), "stream_hourly_by_type")
+
+
+def stream_daily_generation(spark: SparkSession, root: str) -> DataFrame:
+    rows = stream_sources.table_stream(spark, root, "fuel_output")
+    return _published(spark, live.daily_generation(rows), "stream_daily_generation")
+
+
+def stream_latest_timestamp_by_area(spark: SparkSession, root: str) -> DataFrame:
+    rows = stream_sources.table_stream(spark, root, "fuel_output")
+    return _published(spark, live.latest_timestamp_by_area(rows),
+                      "stream_latest_timestamp_by_area")
+
+
+def stream_quality_alerts(spark: SparkSession, root: str) -> DataFrame:
+    rows = stream_sources.table_stream(spark, root, "fuel_output")
+    health = _published(spark, live.report_health(rows), "stream_quality_alerts")
+    return live.quality_alerts(health)
