@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from genmix.operators import approx, events, kpi, mix, quality, readings, series
+from genmix.operators import approx, events, kpi, mix, profiles, quality, readings, series
 from genmix.operators import generation as gen
-from genmix.plans import merge, refresh
+from genmix.plans import merge, refresh, runs
 from genmix.schema import FUEL_OUTPUT, GENERATION_COLUMNS, RECORD_COLUMNS, REPORT_FILES
 from genmix.session import run_dir
 from genmix.sources import reports, snapshots, store, tables
@@ -380,3 +380,28 @@ def stream_quality_alerts(spark: SparkSession, root: str) -> DataFrame:
     rows = stream_sources.table_stream(spark, root, "fuel_output")
     health = _published(spark, live.report_health(rows), "stream_quality_alerts")
     return live.quality_alerts(health)
+
+
+# Learned profiles.
+def daily_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.daily_profile_clusters(_g(spark, root))
+
+
+def next_day_output_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.next_day_output_forecast(_g(spark, root))
+
+
+# Whole report runs.
+def analysis_run(spark: SparkSession, root: str) -> DataFrame:
+    return runs.write_sections(runs.analysis_sections(_g(spark, root)),
+                               run_dir(spark, "analysis_run"))
+
+
+def dashboard_run(spark: SparkSession, root: str) -> DataFrame:
+    return runs.write_sections(runs.dashboard_sections(_g(spark, root)),
+                               run_dir(spark, "dashboard_run"))
+
+
+def archive_summary_run(spark: SparkSession, root: str) -> DataFrame:
+    return runs.write_sections(runs.archive_summary_sections(_g(spark, root)),
+                               run_dir(spark, "archive_summary_run"))
