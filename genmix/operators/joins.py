@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from genmix.session import shared_dir
+
 # Largest aggregate, in rows, that is sent whole to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
 
@@ -20,6 +22,7 @@ def join_aggregate(facts: DataFrame, aggregate: DataFrame, keys: list[str],
     where they are read and never shuffled. Otherwise a shuffle join is used,
     and adaptive execution splits partitions of hot keys.
     """
+    shared_dir(aggregate.sparkSession)
     saved = aggregate.checkpoint(eager=True)
     small = saved.count() <= max_broadcast_rows
     right = F.broadcast(saved) if small else saved

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,13 +34,20 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that cut lineage or keep state (checkpoints, snapshots, stream
     progress) write below it, so every executor can read what others wrote.
+    When the setting is missing, a local-mode session (one machine, e.g. a
+    laptop or a test) gets a new temporary folder; on a cluster it is an
+    error, because a machine-local folder would not be shared.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder that every executor can reach")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a folder that every executor can reach")
+        base = tempfile.mkdtemp(prefix="genmix-local-")
+        spark.conf.set("spark.checkpoint.dir", base)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{base.rstrip('/')}/rdd-checkpoints")
     return base.rstrip("/")
 
 
