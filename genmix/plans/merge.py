@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from genmix.operators.readings import current_readings, report_order
-from genmix.schema import FUEL_OUTPUT, GRAIN, READING_COLUMNS
+from genmix.operators.readings import latest_versions, report_order
+from genmix.schema import FUEL_OUTPUT, READING_COLUMNS
 from genmix.sources.snapshots import SnapshotStore
 
 READINGS = T.StructType([FUEL_OUTPUT[c] for c in READING_COLUMNS])
@@ -37,17 +37,19 @@ def _read_version(spark: SparkSession, snapshot: str | None) -> tuple[DataFrame,
 
 
 def merge_step(target: DataFrame, batch_rows: DataFrame, log: DataFrame) -> DataFrame:
-    """The readings after merging the reports in ``batch_rows`` into ``target``."""
-    incoming = current_readings(batch_rows, log)
-    grains = incoming.select(*GRAIN).dropDuplicates()
-    t = target.alias("t")
-    g = grains.alias("g")
-    cond = None
-    for c in GRAIN:
-        term = F.col(f"t.{c}").eqNullSafe(F.col(f"g.{c}"))
-        cond = term if cond is None else cond & term
-    kept = t.join(g, cond, "left_anti").select(*READING_COLUMNS)
-    return kept.unionByName(incoming.select(*READING_COLUMNS))
+    """The readings after merging the reports in ``batch_rows`` into ``target``.
+
+    Existing rows are step 0 and incoming rows step 1; per grain the rows of
+    the largest (step, landing time, report) win. That is one aggregate keyed
+    by the grain over both tables: grains the batch holds take the batch's
+    last report, all other grains keep their rows.
+    """
+    order = ["step", "landed_at", "report_id"]
+    existing = target.select(*READING_COLUMNS, F.lit(0).alias("step"),
+                             F.lit(None).cast("timestamp_ntz").alias("landed_at"))
+    incoming = (batch_rows.join(report_order(log), "report_id")
+                .select(*READING_COLUMNS, F.lit(1).alias("step"), "landed_at"))
+    return latest_versions(existing.unionByName(incoming), order)
 
 
 def merge_reports(rows: DataFrame, log: DataFrame, root: str,
