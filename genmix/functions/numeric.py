@@ -30,19 +30,51 @@ def ratio_half_up(num: Column | str, den: Column | str, scale: int = 100,
     d = _col(den).cast(_WIDE)
     factor = scale * 10 ** digits
     # |n| * factor / |d| rounded half up is floor((2 |n| factor + |d|) / (2 |d|)).
-    twice_scaled = (F.abs(n) * F.lit(2 * factor) + F.abs(d)).cast(_WIDE)
-    q = F.call_function("div", twice_scaled, (F.abs(d) * F.lit(2)).cast(_WIDE))
+    # The floor is taken exactly: subtract the remainder, then divide (the
+    # quotient is a whole number, so the decimal division does not round).
+    top = (F.abs(n) * F.lit(2 * factor) + F.abs(d)).cast(_WIDE)
+    bottom = (F.abs(d) * F.lit(2)).cast(_WIDE)
+    q = ((top - F.pmod(top, bottom)) / bottom).cast(_WIDE)
     signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
     return F.when(d != 0, signed.cast("double") / F.lit(float(10 ** digits)))
 
 
+# Veltkamp's splitting constant (2**27 + 1) for exact double products.
+_SPLIT = 134217729.0
+
+
+def round_half_even(x: Column, digits: int = 2) -> Column:
+    """Round a double to ``digits`` decimals, half to even, judging the double's exact value.
+
+    ``x * 10**digits`` is not exact in binary, so it can land on .5 when the
+    true product is just above or below it (0.385 is stored slightly above
+    0.385 and must round to 0.39). The product's exact error comes from
+    Dekker's two-product, built from plain double arithmetic; it decides
+    only those apparent ties. Values too large to carry the digits are
+    returned unchanged.
+    """
+    scale = float(10 ** digits)
+    p = x * F.lit(scale)
+    c = x * F.lit(_SPLIT)
+    high = c - (c - x)
+    low = x - high
+    err = (high * F.lit(scale) - p) + low * F.lit(scale)
+    f = F.floor(p).cast("double")
+    tie = (p - f) == F.lit(0.5)
+    q = (F.when(tie & (err > 0), f + F.lit(1.0))
+         .when(tie & (err < 0), f)
+         .otherwise(F.rint(p)))
+    return F.when(F.abs(p) < F.lit(2.0 ** 52), q / F.lit(scale)).otherwise(x)
+
+
 def pct_half_even(num: Column | str, den: Column | str) -> Column:
     """``num / den * 100`` in double precision, rounded half to even to 2 decimals.
 
-    An exactly halfway double goes to the even neighbour (3.125 gives 3.12).
-    NULL when either side is NULL or the denominator is 0.
+    An exactly halfway double goes to the even neighbour (3.125 gives 3.12);
+    a double just off halfway goes to its nearer neighbour. NULL when either
+    side is NULL or the denominator is 0.
     """
-    return F.rint(F.try_divide(_col(num), _col(den)) * F.lit(100.0) * F.lit(100.0)) / F.lit(100.0)
+    return round_half_even(F.try_divide(_col(num), _col(den)) * F.lit(100.0))
 
 
 def mwh_text(mwh: Column | str) -> Column:
@@ -61,6 +93,15 @@ def ratio_half_up_sql(num: str, den: str, scale: int = 100, digits: int = 2) ->
 
 
 def pct_half_even_sql(num: str, den: str) -> str:
-    """The ``pct_half_even`` rule as a DuckDB expression."""
-    return (f"(round_even(CAST({num} AS DOUBLE) / nullif(CAST({den} AS DOUBLE), 0) "
-            f"* 100.0 * 100.0, 0) / 100.0)")
+    """The ``pct_half_even`` rule as a DuckDB expression (same double arithmetic)."""
+    x = f"(CAST({num} AS DOUBLE) / nullif(CAST({den} AS DOUBLE), 0) * 100.0)"
+    p = f"({x} * 100.0)"
+    c = f"({x} * {_SPLIT})"
+    high = f"({c} - ({c} - {x}))"
+    low = f"({x} - {high})"
+    err = f"(({high} * 100.0 - {p}) + {low} * 100.0)"
+    f = f"floor({p})"
+    return (f"(CASE WHEN abs({p}) >= {2.0 ** 52} THEN {x} "
+            f"WHEN ({p} - {f}) = 0.5 AND {err} > 0 THEN ({f} + 1.0) / 100.0 "
+            f"WHEN ({p} - {f}) = 0.5 AND {err} < 0 THEN {f} / 100.0 "
+            f"ELSE round_even({p}, 0) / 100.0 END)")

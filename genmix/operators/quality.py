@@ -199,23 +199,23 @@ def missing_hours_report(rows: DataFrame) -> DataFrame:
 def duplicate_grain_report(rows: DataFrame) -> DataFrame:
     """Grains (area, day, hour, fuel) seen more than once and how their rows differ.
 
-    Exact copies are first collapsed to one row with a count (map-side), so
-    the per-grain step sees each distinct row once.
+    One aggregate keyed by the grain counts its rows and collects its
+    distinct (report, output, quality) rows; copies are merged map-side, so
+    the collected set holds one entry per distinct row, never its copies.
     """
-    cols = list(rows.columns)
-    distinct_rows = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    per_grain = distinct_rows.groupBy(*GRAIN).agg(
-        F.sum("copies").alias("n_rows"),
-        F.count_distinct("report_id").alias("n_reports"),
-        F.count(F.lit(1)).alias("n_distinct"),
-        F.count_distinct("output_mwh").alias("n_outputs"),
-        F.min("output_mwh").alias("min_output"),
-        F.max("output_mwh").alias("max_output"))
+    distinct_rows = F.collect_set(F.struct("report_id", "output_mwh", "output_quality"))
+    per_grain = rows.groupBy(*GRAIN).agg(
+        F.count(F.lit(1)).alias("n_rows"), distinct_rows.alias("distinct_rows"),
+        F.min("output_mwh").alias("min_output"), F.max("output_mwh").alias("max_output"))
+    d = F.col("distinct_rows")
+    outputs = F.filter(F.transform(d, lambda r: r["output_mwh"]), lambda o: o.isNotNull())
     return (per_grain.where(F.col("n_rows") >= 2)
-            .select(*GRAIN, F.col("n_rows").cast("bigint").alias("n_rows"), "n_reports",
-                    (F.col("n_rows") - F.col("n_distinct")).cast("bigint")
-                    .alias("n_exact_repeats"),
-                    "n_outputs", "min_output", "max_output"))
+            .select(*GRAIN, "n_rows",
+                    F.size(F.array_distinct(F.transform(d, lambda r: r["report_id"])))
+                    .cast("bigint").alias("n_reports"),
+                    (F.col("n_rows") - F.size(d)).cast("bigint").alias("n_exact_repeats"),
+                    F.size(F.array_distinct(outputs)).cast("bigint").alias("n_outputs"),
+                    "min_output", "max_output"))
 
 
 def dedupe_exact_rows(rows: DataFrame) -> DataFrame:

@@ -48,15 +48,22 @@ def test_no_python_udfs(spark, data_dir, name):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_relative_output_scans_once(g):
-    df = series.relative_output(g)
-    df.count()
+def _final_plan(df) -> str:
+    df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
-    text = _formatted(df)
-    assert text.count("Scan parquet") - text.count("ReusedExchange") <= 2
+    return plan.split("Initial Plan")[0]
+
+
+def _tree(text: str) -> str:
+    return text.split("\n\n")[0]
+
+
+def test_relative_output_scans_once(g):
+    final = _final_plan(series.relative_output(g))
+    assert "BroadcastHashJoin" in final
+    assert final.count("FileScan parquet") == 1
+    assert "ReusedExchange" in final
 
 
 def test_generation_mix_single_scan(g):
-    text = _formatted(mix.generation_mix(g))
-    assert text.count("Scan parquet") == 1
+    assert _tree(_formatted(mix.generation_mix(g))).count("Scan parquet") == 1
