@@ -130,35 +130,24 @@ def row_check(rows: DataFrame) -> Column:
             .when(F.col("output_mwh").isNull(), F.lit("null_output")))
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    """Join condition with NULL equal to NULL on every column."""
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def with_reasons(rows: DataFrame) -> DataFrame:
     """Every fuel row with ``reason``: its first failing check, or NULL when clean.
 
     Beyond the row checks, every copy of an identical row except one is an
-    'exact_repeat'. The copy kept is the one with the smallest row id; the
-    ids are found by an aggregate over the distinct rows and matched back
-    with a join keyed on the row id as well, so a large group of copies
-    spreads over all partitions instead of landing in one task.
+    'exact_repeat'. The copy kept is the one with the smallest row id: an
+    aggregate over the distinct rows (combined map-side) finds those ids,
+    and rows are matched back on the row id alone, a unique key, so a large
+    group of copies spreads over all partitions instead of landing in one task.
     """
     cols = list(rows.columns)
     with_id = (rows.withColumn("_row_id", F.monotonically_increasing_id())
                .withColumn("_check", row_check(rows)))
-    keepers = with_id.groupBy(*cols).agg(F.min("_row_id").alias("_keep_id"))
-    k = keepers.alias("k")
-    r = with_id.alias("r")
-    cond = null_safe_on(r, k, cols) & (F.col("r._row_id") == F.col("k._keep_id"))
-    joined = r.join(k, cond, "left")
-    first = F.col("k._keep_id").isNotNull()
-    reason = F.coalesce(F.col("r._check"), F.when(~first, F.lit("exact_repeat")))
-    return joined.select(*[F.col(f"r.{c}") for c in cols], reason.alias("reason"))
+    keepers = (with_id.groupBy(*cols).agg(F.min("_row_id").alias("_row_id"))
+               .select("_row_id", F.lit(True).alias("_first")))
+    joined = with_id.join(keepers, "_row_id", "left")
+    reason = F.coalesce(F.col("_check"),
+                        F.when(F.col("_first").isNull(), F.lit("exact_repeat")))
+    return joined.select(*cols, reason.alias("reason"))
 
 
 def fuel_name_variants(rows: DataFrame) -> DataFrame:
@@ -334,3 +323,23 @@ AREA_FRESHNESS_SQL = (
     "SELECT a.area_id, a.area_code, latest_timestamp, latest_landed_at, "
     "coalesce(n_reports, 0) AS n_reports FROM grid_areas a LEFT JOIN t USING (area_id) "
     "LEFT JOIN l USING (area_id)")
+
+
+def landing_lag_by_area(rows: DataFrame, log: DataFrame) -> DataFrame:
+    """Per area: reports with a day, and the median and 90th percentile landing lag in days.
+
+    The lag of a report is the days from its last day to the date it landed
+    (as in ``report_summary``); percentiles interpolate between reports.
+    """
+    lags = report_summary(rows, log).where(F.col("lag_days").isNotNull())
+    return lags.groupBy("area_id").agg(
+        F.count(F.lit(1)).alias("n_reports"),
+        F.percentile(F.col("lag_days"), F.lit(0.5)).alias("median_lag_days"),
+        F.percentile(F.col("lag_days"), F.lit(0.9)).alias("p90_lag_days"),
+        F.max("lag_days").alias("max_lag_days"))
+
+
+LANDING_LAG_BY_AREA_SQL = (
+    f"SELECT area_id, count(*) AS n_reports, quantile_cont(lag_days, 0.5) AS median_lag_days, "
+    "quantile_cont(lag_days, 0.9) AS p90_lag_days, max(lag_days) AS max_lag_days "
+    f"FROM ({REPORT_SUMMARY_SQL}) s WHERE lag_days IS NOT NULL GROUP BY 1")

@@ -314,3 +314,23 @@ RAMP_RATES_SQL = (
     "h.total_output - p.total_output AS ramp FROM h LEFT JOIN h p ON p.area_id = h.area_id "
     "AND p.generation_type = h.generation_type "
     "AND p.timestamp = h.timestamp - INTERVAL 1 HOUR")
+
+
+def low_carbon_share_by_area_daily(g: DataFrame) -> DataFrame:
+    """Per area and date: total, low-carbon MWh and the low-carbon share (half up, 2 decimals)."""
+    daily = (g.where(F.col("timestamp").isNotNull())
+             .groupBy("area_id", _date().alias("date"))
+             .agg(F.sum("output_mwh").alias("total_generation"),
+                  class_sum(LOW_CARBON_CLASSES).alias("low_carbon_generation")))
+    return daily.withColumn(
+        "low_carbon_share",
+        ratio_half_up(F.col("low_carbon_generation"), F.col("total_generation")))
+
+
+LOW_CARBON_SHARE_BY_AREA_DAILY_SQL = (
+    "SELECT area_id, date, total_generation, low_carbon_generation, "
+    f"{ratio_half_up_sql('low_carbon_generation', 'total_generation')} AS low_carbon_share "
+    "FROM (SELECT area_id, CAST(timestamp AS DATE) AS date, sum(output_mwh)::BIGINT "
+    "AS total_generation, sum(CASE WHEN generation_type IN ('Nuclear', 'Renewable') "
+    f"THEN output_mwh ELSE 0 END)::BIGINT AS low_carbon_generation FROM {_G} "
+    "WHERE timestamp IS NOT NULL GROUP BY 1, 2) d")

@@ -405,3 +405,18 @@ def dashboard_run(spark: SparkSession, root: str) -> DataFrame:
 def archive_summary_run(spark: SparkSession, root: str) -> DataFrame:
     return runs.write_sections(runs.archive_summary_sections(_g(spark, root)),
                                run_dir(spark, "archive_summary_run"))
+
+
+# Further reports on the same tables.
+def low_carbon_share_by_area_daily(spark: SparkSession, root: str) -> DataFrame:
+    return series.low_carbon_share_by_area_daily(_g(spark, root))
+
+
+def landing_lag_by_area(spark: SparkSession, root: str) -> DataFrame:
+    return quality.landing_lag_by_area(tables.fuel_output(spark, root),
+                                       tables.report_log(spark, root))
+
+
+def revision_rate_by_area(spark: SparkSession, root: str) -> DataFrame:
+    return readings.revision_rate_by_area(tables.fuel_output(spark, root),
+                                          tables.report_log(spark, root))

@@ -148,3 +148,23 @@ def test_cards_and_label(g):
                                      "GAS", "OTHER"]
     label = kpi.freshness(g).collect()[0]["label"]
     assert label == "January 03, 2026 at 00:00"
+
+
+def test_daylight_saving_day_keeps_wall_clock(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Toronto")
+        rows = spark.createDataFrame(
+            [(dt.date(2026, 3, 8), 3, "NUCLEAR", 1, 0), (dt.date(2026, 3, 8), 24, "WIND", 2, 0),
+             (dt.date(2026, 3, 8), 0, "GAS", 3, 0), (dt.date(2026, 3, 8), 25, "GAS", 4, 0)],
+            "day date, hour int, fuel_type string, output_mwh bigint, output_quality int")
+        g = gen.record_generation_table(rows)
+        got = [r["timestamp"] for r in g.collect()]
+        assert got == [dt.datetime(2026, 3, 8, 2), dt.datetime(2026, 3, 8, 23),
+                       dt.datetime(2026, 3, 7, 23), dt.datetime(2026, 3, 9, 0)]
+        daily = dict((r[0], r[1]) for r in series.daily_generation(g).collect())
+        assert daily == {dt.date(2026, 3, 8): 1, dt.date(2026, 3, 7): 0, dt.date(2026, 3, 9): 0}
+        first = g.where(g["hour"] == 3)
+        assert kpi.freshness(first).collect()[0]["label"] == "March 08, 2026 at 02:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
