@@ -16,7 +16,7 @@ from genmix.functions.fuel import KNOWN_FUELS, normalize_fuel_name
 from genmix.operators.generation import GENERATION_SQL
 from genmix.schema import FUEL_OUTPUT_COLUMNS, GRAIN
 
-# The load rules, in the order a load is judged.
+# The load rules, in the order a load is checked.
 RULES = ("not_empty", "timestamps_present", "outputs_present", "min_records")
 DEFAULT_MIN_RECORDS = 10000
 
@@ -48,28 +48,28 @@ def validation_report(g: DataFrame, min_records: int = DEFAULT_MIN_RECORDS) -> D
 
 
 @dataclass(frozen=True)
-class Verdict:
+class LoadCheck:
     passed: bool
     rule: str | None
     observed: dict[str, int]
 
 
-def judge(g: DataFrame, min_records: int = DEFAULT_MIN_RECORDS) -> Verdict:
-    """Run ``validation_report`` (one job, one row per rule to the driver) and judge it."""
+def check_load(g: DataFrame, min_records: int = DEFAULT_MIN_RECORDS) -> LoadCheck:
+    """Run ``validation_report`` (one job, one row per rule to the driver) and check it."""
     rows = {r["rule"]: r for r in validation_report(g, min_records).collect()}
     observed = {rule: int(rows[rule]["observed"]) for rule in RULES}
     for rule in RULES:
         if not rows[rule]["passed"]:
-            return Verdict(False, rule, observed)
-    return Verdict(True, None, observed)
+            return LoadCheck(False, rule, observed)
+    return LoadCheck(True, None, observed)
 
 
-def validate(g: DataFrame, min_records: int = DEFAULT_MIN_RECORDS) -> Verdict:
-    """Raise ``ValidationError`` for the first failing rule; otherwise return the verdict."""
-    verdict = judge(g, min_records)
-    if not verdict.passed:
-        raise ValidationError(verdict.rule, verdict.observed[verdict.rule])
-    return verdict
+def validate(g: DataFrame, min_records: int = DEFAULT_MIN_RECORDS) -> LoadCheck:
+    """Raise ``ValidationError`` for the first failing rule; otherwise return the outcome."""
+    outcome = check_load(g, min_records)
+    if not outcome.passed:
+        raise ValidationError(outcome.rule, outcome.observed[outcome.rule])
+    return outcome
 
 
 def failed_rule(n_rows: Column, null_timestamps: Column, n_outputs: Column,
