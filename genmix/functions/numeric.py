@@ -77,6 +77,17 @@ def pct_half_even(num: Column | str, den: Column | str) -> Column:
     return round_half_even(F.try_divide(_col(num), _col(den)) * F.lit(100.0))
 
 
+def with_pct_half_even(df, name: str, num: Column | str, den: Column | str):
+    """Add column ``name``: ``pct_half_even(num, den)``, computing the ratio only once.
+
+    The ratio goes into its own column first, so the rounding, which reads
+    the value several times, reads a column instead of repeating the division.
+    """
+    ratio = f"_{name}_ratio"
+    return (df.withColumn(ratio, F.try_divide(_col(num), _col(den)) * F.lit(100.0))
+            .withColumn(name, round_half_even(F.col(ratio))).drop(ratio))
+
+
 def mwh_text(mwh: Column | str) -> Column:
     """'1,234,567 MWh' for 1234567: thousands separated by commas, no decimals."""
     mwh = _col(mwh)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from genmix.functions.numeric import pct_half_even
+from genmix.functions.numeric import with_pct_half_even
 
 # Sketch size for percentile_approx: rank error is about 1 / accuracy.
 QUANTILE_ACCURACY = 10000
@@ -52,9 +52,10 @@ def approx_generation_mix_sample(g: DataFrame, fraction: float = 0.05,
     per_class = sampled.groupBy("generation_type").agg(
         F.count(F.lit(1)).alias("sampled_rows"),
         F.sum("output_mwh").alias("sampled_generation"))
-    total = F.sum("sampled_generation").over(Window.partitionBy())
-    return per_class.select(
+    totals = per_class.withColumn("_total", F.sum("sampled_generation").over(Window.partitionBy()))
+    shares = with_pct_half_even(totals, "estimated_share", F.col("sampled_generation"),
+                                F.col("_total"))
+    return shares.select(
         "generation_type", "sampled_rows",
         (F.col("sampled_generation") / F.lit(fraction)).alias("estimated_generation"),
-        pct_half_even(F.col("sampled_generation"), total).alias("estimated_share"),
-        F.lit(fraction).alias("fraction"))
+        "estimated_share", F.lit(fraction).alias("fraction"))

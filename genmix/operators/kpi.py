@@ -64,11 +64,15 @@ def kpi_shares(totals: DataFrame) -> DataFrame:
         ("fossil", F.col("fossil_generation")),
         ("other", F.col("other_generation")),
     ]
+    # MWh first, then each percentage from the MWh column, so every ratio is
+    # computed once before it is rounded.
+    amounts = totals.select(total.alias("_total"),
+                            *[mwh.cast("bigint").alias(f"{name}_mwh") for name, mwh in parts])
     cols = []
-    for name, mwh in parts:
-        cols.append(pct_half_even(mwh, total).alias(name))
-        cols.append(mwh.cast("bigint").alias(f"{name}_mwh"))
-    return totals.select(*cols)
+    for name, _ in parts:
+        cols.append(pct_half_even(F.col(f"{name}_mwh"), F.col("_total")).alias(name))
+        cols.append(F.col(f"{name}_mwh"))
+    return amounts.select(*cols)
 
 
 # Card label and the share it shows.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from genmix.functions.fuel import LOW_CARBON_CLASSES
 from genmix.functions.numeric import (
-    pct_half_even, pct_half_even_sql, ratio_half_up, ratio_half_up_sql,
+    pct_half_even_sql, ratio_half_up, ratio_half_up_sql, with_pct_half_even,
 )
 from genmix.operators.generation import (
     DEFAULT_END, DEFAULT_RANGE_SQL, DEFAULT_START, GENERATION_SQL, in_date_range,
@@ -54,10 +54,9 @@ def totals_by(g: DataFrame, key: str) -> DataFrame:
 
 def shares_by(g: DataFrame, key: str) -> DataFrame:
     """``totals_by`` plus each group's share of the sum (half to even, 2 decimals)."""
-    totals = totals_by(g, key)
-    return (totals.withColumn("percentage",
-                              pct_half_even(F.col("output_mwh"),
-                                            F.sum("output_mwh").over(_all())))
+    totals = totals_by(g, key).withColumn("_total", F.sum("output_mwh").over(_all()))
+    return (with_pct_half_even(totals, "percentage", F.col("output_mwh"), F.col("_total"))
+            .drop("_total")
             .orderBy(F.desc("output_mwh"), F.asc(key)))
 
 

@@ -81,7 +81,7 @@ def merge_reports(rows: DataFrame, log: DataFrame, root: str,
         path = store.new_snapshot_path("readings")
         new_target.write.parquet(f"{path}/readings")
         new_merged.write.parquet(f"{path}/merged")
-        store.commit(path, {"step_reports": None})
+        store.commit(path, {"kind": "readings"})
         current = path
         target, merged = _read_version(spark, path)
     return current

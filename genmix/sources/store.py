@@ -27,7 +27,7 @@ def write_split(rows_with_reason: DataFrame, out: str, reason: str = "reason") -
      .write.partitionBy("status").parquet(out))
     spark = rows_with_reason.sparkSession
     clean_path, quarantine_path = f"{out}/status=clean", f"{out}/status=quarantine"
-    cols = [c for c in rows_with_reason.columns]
+    cols = list(rows_with_reason.columns)
     schema = rows_with_reason.schema
     return Split(clean_path, quarantine_path,
                  _read_or_empty(spark, clean_path, schema).drop(reason),
