@@ -78,14 +78,43 @@ def pct_half_even(num: Column | str, den: Column | str) -> Column:
 
 
 def with_pct_half_even(df, name: str, num: Column | str, den: Column | str):
-    """Add column ``name``: ``pct_half_even(num, den)``, computing the ratio only once.
+    """Add column ``name``: ``pct_half_even(num, den)``; see ``with_pcts_half_even``."""
+    return with_pcts_half_even(df, {name: (num, den)})
 
-    The ratio goes into its own column first, so the rounding, which reads
-    the value several times, reads a column instead of repeating the division.
+
+def with_pcts_half_even(df, shares: dict):
+    """Add ``pct_half_even(num, den)`` columns for each ``name: (num, den)`` of ``shares``.
+
+    The same steps as ``round_half_even``, each as its own projection over all
+    the shares at once: every intermediate value is computed once and later
+    steps read it as a column, which keeps the expressions (and their
+    planning) small however many shares a table has.
     """
-    ratio = f"_{name}_ratio"
-    return (df.withColumn(ratio, F.try_divide(_col(num), _col(den)) * F.lit(100.0))
-            .withColumn(name, round_half_even(F.col(ratio))).drop(ratio))
+    scale = 100.0
+    names = list(shares)
+    tmp = [f"_{n}_{k}" for n in names for k in ("x", "p", "c", "hi", "err", "f")]
+
+    def col(n, k):
+        return F.col(f"_{n}_{k}")
+    out = df.select("*", *[(F.try_divide(_col(num), _col(den)) * F.lit(100.0)).alias(f"_{n}_x")
+                           for n, (num, den) in shares.items()])
+    out = out.select("*", *[(col(n, "x") * F.lit(scale)).alias(f"_{n}_p") for n in names],
+                     *[(col(n, "x") * F.lit(_SPLIT)).alias(f"_{n}_c") for n in names])
+    out = out.select("*", *[(col(n, "c") - (col(n, "c") - col(n, "x"))).alias(f"_{n}_hi")
+                            for n in names])
+    out = out.select("*", *[((col(n, "hi") * F.lit(scale) - col(n, "p"))
+                             + (col(n, "x") - col(n, "hi")) * F.lit(scale)).alias(f"_{n}_err")
+                            for n in names],
+                     *[F.floor(col(n, "p")).cast("double").alias(f"_{n}_f") for n in names])
+
+    def rounded(n):
+        p, f, err = col(n, "p"), col(n, "f"), col(n, "err")
+        tie = (p - f) == F.lit(0.5)
+        q = (F.when(tie & (err > 0), f + F.lit(1.0)).when(tie & (err < 0), f)
+             .otherwise(F.rint(p)))
+        return F.when(F.abs(p) < F.lit(2.0 ** 52), q / F.lit(scale)).otherwise(col(n, "x"))
+    kept = [c for c in df.columns if c not in names]
+    return out.select(*kept, *[rounded(n).alias(n) for n in names]).drop(*tmp)
 
 
 def mwh_text(mwh: Column | str) -> Column:

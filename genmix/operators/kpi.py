@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genmix.functions.fuel import FOSSIL, LOW_CARBON_CLASSES, NUCLEAR, OTHER, RENEWABLE
-from genmix.functions.numeric import mwh_text, pct_half_even, pct_half_even_sql
+from genmix.functions.numeric import mwh_text, pct_half_even_sql, with_pcts_half_even
 from genmix.functions.time import freshness_label
 from genmix.operators.generation import (
     DEFAULT_END, DEFAULT_RANGE_SQL, DEFAULT_START, GENERATION_SQL, in_date_range,
@@ -64,15 +64,15 @@ def kpi_shares(totals: DataFrame) -> DataFrame:
         ("fossil", F.col("fossil_generation")),
         ("other", F.col("other_generation")),
     ]
-    # MWh first, then each percentage from the MWh column, so every ratio is
-    # computed once before it is rounded.
+    # MWh first, then each percentage from the MWh columns in staged steps.
     amounts = totals.select(total.alias("_total"),
                             *[mwh.cast("bigint").alias(f"{name}_mwh") for name, mwh in parts])
+    shares = with_pcts_half_even(
+        amounts, {name: (F.col(f"{name}_mwh"), F.col("_total")) for name, _ in parts})
     cols = []
     for name, _ in parts:
-        cols.append(pct_half_even(F.col(f"{name}_mwh"), F.col("_total")).alias(name))
-        cols.append(F.col(f"{name}_mwh"))
-    return amounts.select(*cols)
+        cols += [F.col(name), F.col(f"{name}_mwh")]
+    return shares.select(*cols)
 
 
 # Card label and the share it shows.
