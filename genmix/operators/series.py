@@ -206,20 +206,21 @@ def top_renewable_hours(g: DataFrame, k: int = 10) -> DataFrame:
 def ramp_rates(g: DataFrame) -> DataFrame:
     """Hour-to-hour change of each class's total within each area.
 
-    The previous hour is found by an equi-join on (area, class, hour start
-    one hour earlier), which spreads over all hours instead of running one
-    window per area.
+    Hourly totals are aggregated first; the previous total comes from a lag
+    over each area and class in time order, used only when it is exactly one
+    hour earlier. The window runs over aggregated hours, at most one row per
+    hour of the calendar for an area and class, and the table is read once.
     """
     hourly = (g.where(F.col("timestamp").isNotNull())
               .groupBy("area_id", "generation_type", "timestamp")
               .agg(F.sum("output_mwh").alias("total_output")))
-    previous = hourly.select(
-        "area_id", "generation_type",
-        F.timestamp_add("HOUR", F.lit(1), F.col("timestamp")).alias("timestamp"),
-        F.col("total_output").alias("previous_output"))
-    return (hourly.join(previous, ["area_id", "generation_type", "timestamp"], "left")
-            .select("area_id", "generation_type", "timestamp", "total_output",
-                    (F.col("total_output") - F.col("previous_output")).alias("ramp")))
+    in_time = Window.partitionBy("area_id", "generation_type").orderBy("timestamp")
+    prev_ts = F.lag("timestamp").over(in_time)
+    prev_total = F.lag("total_output").over(in_time)
+    one_hour_before = prev_ts == F.timestamp_add("HOUR", F.lit(-1), F.col("timestamp"))
+    return hourly.select("area_id", "generation_type", "timestamp", "total_output",
+                         F.when(one_hour_before, F.col("total_output") - prev_total)
+                         .alias("ramp"))
 
 
 # DuckDB statements over a ``fuel_output`` view that state what the operators return.

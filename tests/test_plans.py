@@ -67,3 +67,9 @@ def test_relative_output_scans_once(g):
 
 def test_generation_mix_single_scan(g):
     assert _tree(_formatted(mix.generation_mix(g))).count("Scan parquet") == 1
+
+
+def test_ramp_rates_scans_once(g):
+    final = _final_plan(series.ramp_rates(g))
+    assert final.count("FileScan parquet") == 1
+    assert "Window" in final
