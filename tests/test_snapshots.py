@@ -161,3 +161,15 @@ def test_publish_snapshot_job_round_trip(spark, data_dir):
     src = tables.fuel_output(spark, root).select(*RECORD_COLUMNS)
     assert got.count() == src.count()
     assert got.select(*RECORD_COLUMNS).exceptAll(src).count() == 0
+
+
+def test_unmarked_snapshot_never_becomes_current(spark):
+    import datetime as dt
+    root = _root(spark)
+    store = snapshots.SnapshotStore(spark, root)
+    first = snapshots.publish_snapshot(
+        _records(spark, [(dt.date(2026, 1, 1), 1, "GAS", 5, 0)]), root)
+    # A load that was written but never marked (as after a crash before the marker).
+    store.write(_records(spark, [(dt.date(2026, 1, 2), 1, "GAS", 7, 0)] * 3))
+    assert store.current().snapshot == first.snapshot
+    assert [r["output_mwh"] for r in refresh.current_generation(spark, root).collect()] == [5]
