@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genmix.llm import (bpe, near_text, near_vectors, packing, top_k, toxicity, vectors,
+from genmix.llm import (bpe, licenses, near_text, near_vectors, packing, top_k, toxicity, vectors,
                         warc)
 from genmix.session import run_dir
 from genmix.sources.tables import read_table
@@ -75,3 +75,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     usable = read_table(spark, root, "embeddings").where(vectors.finite_vector("embedding"))
     rows = usable.select("vec_id", whole.alias("vector"))
     return top_k.search(rows.where("vec_id % 20 = 0"), rows, k=20)
+
+
+def licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licences whose notices each document holds."""
+    return licenses.scan(read_table(spark, root, "documents"))
