@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genmix.llm import (bpe, licenses, near_text, near_vectors, packing, top_k, toxicity, vectors,
+from genmix.llm import (bpe, licenses, near_text, near_vectors, packing, repeats, top_k, toxicity, vectors,
                         warc)
 from genmix.session import run_dir
 from genmix.sources.tables import read_table
@@ -80,3 +80,13 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def licence_notices(spark: SparkSession, root: str) -> DataFrame:
     """Licences whose notices each document holds."""
     return licenses.scan(read_table(spark, root, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that occur twice."""
+    length = lambda s: s["end"] - s["start"]
+    return repeats.remove_repeats(read_table(spark, root, "documents"), length=400).select(
+        "doc_id", "n_bytes",
+        F.aggregate(F.transform("spans", length), F.lit(0).cast("long"), lambda a, b: a + b)
+        .alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
