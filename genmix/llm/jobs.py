@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genmix.llm import (bpe, licenses, near_text, near_vectors, packing, repeats, top_k, toxicity, vectors,
+from genmix.llm import (bpe, licenses, likelihood, near_text, near_vectors, packing, repeats, top_k, toxicity, vectors,
                         warc)
 from genmix.session import run_dir
 from genmix.sources.tables import read_table
@@ -41,14 +41,23 @@ def pack_documents(spark: SparkSession, root: str) -> DataFrame:
                          "doc_tokens", "sequence_id", "offset")
 
 
+def held_out(parts: int) -> Column:
+    """Whether a document is kept from training: one in ``parts``, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == 2
+
+
+def toxicity_scores(docs: DataFrame, root: str) -> DataFrame:
+    """Add ``toxicity`` to documents, learnt from the labels that are not held out."""
+    labels = read_table(docs.sparkSession, root, "labels").where(~held_out(4))
+    return toxicity.score(docs, toxicity.fit(docs, labels), score_column="toxicity")
+
+
 def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document; a quarter of the ids is held out from training."""
-    docs = read_table(spark, root, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    model = toxicity.fit(docs, read_table(spark, root, "labels").where(~held_out))
-    return toxicity.score(docs.select("doc_id", "text"), model).select(
-        "doc_id", held_out.alias("held_out"), "score",
-        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return toxicity_scores(docs, root).select(
+        "doc_id", held_out(4).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 
 def archive_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -90,3 +99,12 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
         F.aggregate(F.transform("spans", length), F.lit(0).cast("long"), lambda a, b: a + b)
         .alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def score_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document; a seventh of the ids is held out from training."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", (~held_out(7)).alias("train"))
+    scores = likelihood.score(docs, tokenizer_file("byte_bpe_50k.json"),
+                              tokenizer_file("byte_bpe_50k.tiktoken"))
+    return scores.select("doc_id", held_out(7).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")

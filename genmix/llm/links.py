@@ -9,16 +9,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genmix.session import shared_dir
+from genmix.session import run_dir
 
 # Largest table of (id, component) pairs, in rows of 16 bytes, that is sent to every task.
 BROADCAST_ROWS = 2_000_000
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder, which outlives executors."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once into a table in the shared folder, which outlives executors."""
+    path = run_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def small_side(pairs: DataFrame) -> DataFrame:

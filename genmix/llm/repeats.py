@@ -143,12 +143,12 @@ def repeated_starts(text: np.ndarray, valid: np.ndarray, length: int) -> np.ndar
 
 
 def slice_texts(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """The bytes of each wanted slice (doc_id, start, count, anchor, large)."""
+    """The bytes of each wanted slice (doc_id, start, count, anchor)."""
     by_doc = saved(wanted.groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "count", "anchor", "large")).alias("wanted")))
+        F.collect_list(F.struct("start", "count", "anchor")).alias("wanted")))
     joined = docs.join(few(by_doc, "wanted"), "doc_id")
     return joined.select("doc_id", F.col("text").cast("binary").alias("text"), F.explode("wanted").alias("w")
-                         ).select(F.col("w.anchor").alias("anchor"), "doc_id", "w.start", "w.count", "w.large",
+                         ).select(F.col("w.anchor").alias("anchor"), "doc_id", "w.start", "w.count",
                                   F.substring("text", F.col("w.start").cast("int") + 1,
                                               (F.col("w.count") + length - 1).cast("int")).alias("bytes"))
 
@@ -211,8 +211,7 @@ def counted_repeats(texts: DataFrame, length: int) -> DataFrame:
 
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """Spans (doc_id, start, end) that together cover every repeated string."""
-    found = slices(docs, length)
-    found = saved(found)
+    found = saved(slices(docs, length))
     often = found.groupBy("anchor").count().where("count > 1").select("anchor")
     shared = saved(found.join(often, "anchor", "left_semi"))
     distinct = saved(shared.groupBy("anchor", "content").agg(
@@ -222,25 +221,30 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     unlike = (distinct.groupBy("anchor").agg(
         F.count("*").alias("n"), F.sum(F.col("first.count") + length).alias("bytes")).where("n > 1")
         .select("anchor", (F.col("bytes") > SORTED_BYTES).alias("large")))
-    wanted = distinct.join(unlike, "anchor").select("first.*", "anchor", "large")
-    texts = slice_texts(docs, wanted, length)
-    return (equal.select("doc_id", "start", (F.col("start") + F.col("count") - 1 + length).alias("end"))
-            .unionByName(sorted_repeats(texts.where("NOT large"), length))
-            .unionByName(counted_repeats(texts.where("large"), length)))
+    wanted = saved(distinct.join(unlike, "anchor").select("first.*", "anchor", "large"))
+    spans = (equal.select("doc_id", "start", (F.col("start") + F.col("count") - 1 + length).alias("end"))
+             .unionByName(sorted_repeats(slice_texts(docs, wanted.where("NOT large"), length), length)))
+    large = wanted.where("large")
+    if large.isEmpty():
+        return spans
+    return spans.unionByName(counted_repeats(slice_texts(docs, large, length), length))
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                   length: int = 400) -> DataFrame:
+                   length: int = 400, carry: tuple[str, ...] = ()) -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that starts anywhere else too.
 
     Texts are taken as UTF-8 bytes; strings never cross documents, may repeat
     within one and may overlap, and are judged on the input. Returns one row per
     document: ``doc_id``, ``n_bytes``, ``spans`` (maximal removed runs as start
-    and end) and ``kept`` (the remaining bytes). A null or short text has no
-    spans. Ids are integers, unique and not null; other columns are ignored.
+    and end), ``kept`` (the remaining bytes) and ``carried`` (the columns named
+    in ``carry``). A null or short text has no spans. Ids are integers, unique
+    and not null.
     """
-    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"),
-                       F.coalesce(text_column, F.lit("")).alias("text"))
+    whole = docs.select(F.col(id_column).cast("long").alias("doc_id"),
+                        F.coalesce(text_column, F.lit("")).alias("text"),
+                        (F.struct(*carry) if carry else F.lit(None).cast("int")).alias("carried"))
+    docs = whole.drop("carried")
     spans = saved(repeated_spans(docs, length).groupBy("doc_id").agg(
         F.collect_set(F.struct("start", "end")).alias("spans")))
 
@@ -261,13 +265,14 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pc.binary_length(batch.column(1)).cast(pa.int64()),
-                 pa.array(runs, kind), pa.array(kept, pa.binary())],
-                ["doc_id", "n_bytes", "spans", "kept"])
-
-    return (docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-            .join(few(spans, "spans"), "doc_id", "left").select("doc_id", "text", "spans")
-            .mapInArrow(run, "doc_id long, n_bytes long, "
-                             "spans array<struct<start: long, end: long>>, kept binary"))
+                 pa.array(runs, kind), pa.array(kept, pa.binary()), batch.column(3)],
+                ["doc_id", "n_bytes", "spans", "kept", "carried"])
+
+    kind = whole.schema["carried"].dataType.simpleString()
+    return (whole.withColumn("text", F.col("text").cast("binary"))
+            .join(few(spans, "spans"), "doc_id", "left").select("doc_id", "text", "spans", "carried")
+            .mapInArrow(run, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, "
+                             f"kept binary, carried {kind}"))
 
 
 def merged_spans(start: np.ndarray, end: np.ndarray) -> np.ndarray:
