@@ -174,6 +174,8 @@ def sorted_repeats(texts: DataFrame, length: int) -> DataFrame:
                 step = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
                 valid = own[row] + step
                 found = repeated_starts(data[offsets[rows[0]]:offsets[rows[-1] + 1]], valid, length)
+                if not len(found):
+                    continue
                 hit = np.searchsorted(valid, found)
                 row, step = rows[row[hit]], step[hit]
                 new = np.append(True, (row[1:] != row[:-1]) | (step[1:] != step[:-1] + 1))[:len(row)]
