@@ -24,7 +24,6 @@ from genmix.llm.links import key_runs, saved
 
 SORTED_BYTES = 4 << 20   # text of one anchor that a task sorts; beyond it, strings are counted by hash
 DIRECT_ROWS = 1 << 17    # suffixes that are sorted directly at a time
-BROADCAST_SPANS = 1_000_000  # spans of 32 bytes that are sent to every task at most
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -146,19 +145,13 @@ def slice_texts(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """The bytes of each wanted slice (doc_id, start, count, anchor)."""
     by_doc = saved(wanted.groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "count", "anchor")).alias("wanted")))
-    joined = docs.join(few(by_doc, "wanted"), "doc_id")
+    joined = docs.join(by_doc, "doc_id")
     return joined.select("doc_id", F.col("text").cast("binary").alias("text"), F.explode("wanted").alias("w")
                          ).select(F.col("w.anchor").alias("anchor"), "doc_id", "w.start", "w.count",
                                   F.substring("text", F.col("w.start").cast("int") + 1,
                                               (F.col("w.count") + length - 1).cast("int")).alias("bytes"))
 
 
-def few(by_doc: DataFrame, lists: str) -> DataFrame:
-    """Mark saved lists for broadcast if all their spans are few enough."""
-    total = by_doc.agg(F.sum(F.size(lists))).first()[0] or 0
-    return F.broadcast(by_doc) if total <= BROADCAST_SPANS else by_doc
-
-
 def sorted_repeats(texts: DataFrame, length: int) -> DataFrame:
     """Spans (doc_id, start, end) of repeated strings among slices that share an anchor."""
 
@@ -272,7 +265,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     kind = whole.schema["carried"].dataType.simpleString()
     return (whole.withColumn("text", F.col("text").cast("binary"))
-            .join(few(spans, "spans"), "doc_id", "left").select("doc_id", "text", "spans", "carried")
+            .join(spans, "doc_id", "left").select("doc_id", "text", "spans", "carried")
             .mapInArrow(run, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, "
                              f"kept binary, carried {kind}"))
 
