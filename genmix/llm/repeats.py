@@ -23,7 +23,8 @@ from genmix.llm.hashing import prefix_sums, span_hashes
 from genmix.llm.links import key_runs, saved
 
 SORTED_BYTES = 4 << 20   # text of one anchor that a task sorts; beyond it, strings are counted by hash
-DIRECT_ROWS = 1 << 17    # suffixes that are sorted directly at a time
+TOGETHER_BYTES = 1 << 20  # small groups are sorted together up to this size
+DIRECT_ROWS = 1 << 15    # suffixes that are sorted directly at a time
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -159,7 +160,7 @@ def sorted_repeats(texts: DataFrame, length: int) -> DataFrame:
         for table, begins in key_runs(batches):
             doc, start, count = (table.column(c).to_numpy() for c in ("doc_id", "start", "count"))
             data, offsets = text_bytes(table.column("bytes").combine_chunks())
-            for a, b in row_chunks(np.diff(offsets[begins]), SORTED_BYTES):
+            for a, b in row_chunks(np.diff(offsets[begins]), TOGETHER_BYTES):
                 rows = np.arange(begins[a], begins[b])
                 own = offsets[rows] - offsets[rows[0]]
                 n = count[rows]
