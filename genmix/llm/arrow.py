@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 # Texts are worked on in chunks of about this many bytes, so a task's memory
 # follows the chunk (or one very long text), not the record batch.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 
 def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:

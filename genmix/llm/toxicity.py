@@ -33,7 +33,7 @@ RATE = 0.05
 DAMPING = 0.02
 SCALE = 30.0         # of a text's mean vector, so that a few words can decide
 EMPTY_WORDS = 10.0   # words without a score that are added to each text's mean
-TABLE_WORDS = 1_500_000  # word scores a worker keeps before it starts anew
+TABLE_WORDS = 1_000_000  # word scores a worker keeps before it starts anew
 
 
 def subwords(data: np.ndarray, starts: np.ndarray, ends: np.ndarray
@@ -104,10 +104,9 @@ class Model:
         if new.any():
             buckets, counts = subwords(words.data, words.starts[new], words.ends[new])
             sums = np.add.reduceat(self.bucket_scores[buckets], np.cumsum(counts) - counts)
-            hashes = np.concatenate([self.known, words.hashes[new]])
-            order = np.argsort(hashes)
-            self.known = hashes[order]
-            self.known_scores = np.concatenate([self.known_scores, sums / counts])[order]
+            at = np.searchsorted(self.known, words.hashes[new])
+            self.known = np.insert(self.known, at, words.hashes[new])
+            self.known_scores = np.insert(self.known_scores, at, sums / counts)
         each = self.known_scores[np.searchsorted(self.known, words.hashes)]
         mean = np.bincount(words.text, each[words.word] * words.weight, minlength=len(column))
         return 1 / (1 + np.exp(-np.clip(SCALE * mean + self.bias, -500, 500)))

@@ -24,7 +24,7 @@ WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
 # first ones stand for special tokens.
 END, FIRST_SPECIAL = 0xDFFF, 0xD800
 # Words kept in a worker's table before it is started anew, which bounds its memory.
-TABLE_WORDS = 1_500_000
+TABLE_WORDS = 1_000_000
 
 
 @lru_cache(1)
@@ -63,8 +63,8 @@ class WordTable:
 
     def clear(self) -> None:
         self.hashes = np.zeros(0, np.uint64)  # of the known words, in order
-        self.places = np.zeros(0, np.int64)   # each one's first id in ids
-        self.counts = np.zeros(0, np.int64)   # how many ids it has
+        self.places = np.zeros(0, np.int32)   # each one's first id in ids
+        self.counts = np.zeros(0, np.int32)   # how many ids it has
         self.ids = np.zeros(0, np.int32)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -151,11 +151,10 @@ class WordTable:
             ids, owner = ids[order], owner[order]
         counts = np.bincount(owner, minlength=len(words))
         places = len(self.ids) + np.cumsum(counts) - counts
-        hashes = np.concatenate([self.hashes, hashes])
-        order = np.argsort(hashes)
-        self.hashes = hashes[order]
-        self.places = np.concatenate([self.places, places])[order]
-        self.counts = np.concatenate([self.counts, counts])[order]
+        at = np.searchsorted(self.hashes, hashes)  # the new hashes are in order as well
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.places = np.insert(self.places, at, places)
+        self.counts = np.insert(self.counts, at, counts)
         self.ids = np.concatenate([self.ids, ids])
 
 
