@@ -112,6 +112,23 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(SCALE * mean + self.bias, -500, 500)))
 
 
+def sample_features(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """Buckets and their number for every distinct word; text, word and weight of every pair."""
+    known, number = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+    parts = []
+    for first, end in text_chunks(texts):
+        words = word_counts(texts.slice(first, end - first))
+        new = ~np.isin(words.hashes, known, assume_unique=True)
+        at = np.searchsorted(known, words.hashes[new])
+        number = np.insert(number, at, len(known) + np.arange(len(at)))
+        known = np.insert(known, at, words.hashes[new])
+        parts.append((*subwords(words.data, words.starts[new], words.ends[new]),
+                      (words.text + first).astype(np.int32),
+                      number[np.searchsorted(known, words.hashes)][words.word],
+                      (SCALE * words.weight).astype(np.float32)))
+    return tuple(np.concatenate(x) for x in zip(*parts, strict=True))
+
+
 def train(texts: pa.Array, toxic: np.ndarray, weights: np.ndarray) -> Model:
     """Fit vectors and softmax together by Adam over the whole sample.
 
@@ -120,22 +137,22 @@ def train(texts: pa.Array, toxic: np.ndarray, weights: np.ndarray) -> Model:
     """
     share = float(np.clip((weights * toxic).sum() / max(weights.sum(), 1e-9), 1e-3, 1 - 1e-3))
     bias = float(np.log(share / (1 - share)))
-    words = word_counts(texts)
-    if not 0 < toxic.sum() < len(toxic) or not len(words.hashes):
+    if not 0 < toxic.sum() < len(toxic):
+        return Model(np.zeros(BUCKETS), bias)
+    buckets, counts, text, word, pair_weight = sample_features(texts)
+    if not len(counts):
         return Model(np.zeros(BUCKETS), bias)
-    buckets, counts = subwords(words.data, words.starts, words.ends)
     first = np.cumsum(counts) - counts
-    pair_weight = SCALE * words.weight
     random = np.random.default_rng(0)
     vectors = random.normal(0, 0.1, (DIMENSIONS, BUCKETS)).astype(np.float32)
     softmax = random.normal(0, 1, DIMENSIONS).astype(np.float32)
     moments = [[np.zeros_like(x), np.zeros_like(x)] for x in (vectors, softmax)]
     for step in range(1, STEPS + 1):
         mean = np.stack([
-            np.bincount(words.text, (np.add.reduceat(v[buckets], first) / counts)[words.word]
+            np.bincount(text, (np.add.reduceat(v[buckets], first) / counts)[word]
                         * pair_weight, minlength=len(toxic)) for v in vectors])
         error = weights * (1 / (1 + np.exp(-(softmax @ mean + bias))) - toxic) / weights.sum()
-        per_word = np.bincount(words.word, error[words.text] * pair_weight,
+        per_word = np.bincount(word, error[text] * pair_weight,
                                minlength=len(counts)) / counts
         per_bucket = np.bincount(buckets, np.repeat(per_word.astype(np.float32), counts),
                                  minlength=BUCKETS)
