@@ -139,6 +139,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_i
                     out, used = packed_rows(group, sequence_tokens, next_sequence)
                     yield out
                     next_sequence, group, tokens = next_sequence + used, [], 0
+                    pa.default_memory_pool().release_unused()
         if group:
             yield packed_rows(group, sequence_tokens, next_sequence)[0]
 

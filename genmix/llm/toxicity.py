@@ -33,7 +33,7 @@ RATE = 0.05
 DAMPING = 0.02
 SCALE = 30.0         # of a text's mean vector, so that a few words can decide
 EMPTY_WORDS = 10.0   # words without a score that are added to each text's mean
-TABLE_WORDS = 1_000_000  # word scores a worker keeps before it starts anew
+TABLE_WORDS = 500_000  # word scores a worker keeps before it starts anew
 
 
 def subwords(data: np.ndarray, starts: np.ndarray, ends: np.ndarray

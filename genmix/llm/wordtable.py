@@ -24,7 +24,8 @@ WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
 # first ones stand for special tokens.
 END, FIRST_SPECIAL = 0xDFFF, 0xD800
 # Words kept in a worker's table before it is started anew, which bounds its memory.
-TABLE_WORDS = 1_000_000
+TABLE_WORDS = 500_000
+ENCODED_WORDS = 4096  # new words that are encoded at a time
 
 
 @lru_cache(1)
@@ -142,8 +143,13 @@ class WordTable:
                    if len(w) == 1 and FIRST_SPECIAL <= ord(w) < END}
         for i in special:
             words[i] = ""
-        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids, owner = np.array(found.ids, np.int32), np.array(found.word_ids, np.int64)
+        ids, owner = [], []
+        for first in range(0, len(words), ENCODED_WORDS):
+            found = self.tokenizer.encode(words[first:first + ENCODED_WORDS], is_pretokenized=True,
+                                          add_special_tokens=False)
+            ids.append(np.array(found.ids, np.int32))
+            owner.append(np.array(found.word_ids, np.int64) + first)
+        ids, owner = np.concatenate(ids), np.concatenate(owner)
         if special:
             ids = np.concatenate([ids, np.array(list(special.values()), np.int32)])
             owner = np.concatenate([owner, np.array(list(special), np.int64)])
