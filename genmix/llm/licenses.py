@@ -54,6 +54,9 @@ TEMPLATES = [
                   "License."),
 ]
 
+# A notice has at most this many times the characters of the longest template.
+LONGER_THAN_TEMPLATE = 4
+
 
 def words(text: Column) -> Column:
     """Lower-case words; everything but letters and digits separates them."""
@@ -75,7 +78,8 @@ def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
 
     Returns ``doc_id, license, n_notices, best_dice``: a row for each document
     and licence found. Every line, every paragraph and the whole text count as a
-    notice if their Dice coefficient with a template is at least ``dice``; each
+    notice if they are not far longer than the longest template and their Dice
+    coefficient with a template is at least ``dice``; each
     is given to its most similar template (ties: the first identifier). A null
     or empty text yields no row, repeated rows count together, and other columns
     are ignored.
@@ -90,7 +94,9 @@ def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
         F.ceil(size * low - 1e-9).cast("int"), F.floor(size * high + 1e-9).cast("int"))))
     text = F.col(text_column)
     pieces = F.array_distinct(F.concat(F.split(text, r"\R"), F.split(text, r"\R\s*\R"), F.array(text)))
-    cut = docs.select(F.col(id_column).alias("doc_id"), F.explode(pieces).alias("piece"))
+    longest = LONGER_THAN_TEMPLATE * max(len(notice) for _, notice in templates)
+    cut = docs.select(F.col(id_column).alias("doc_id"), F.explode(
+        F.filter(pieces, lambda piece: F.length(piece) <= longest)).alias("piece"))
     paired = cut.select("doc_id", F.xxhash64("piece").alias("piece"),
                         word_pairs(words(F.col("piece"))).alias("pairs"))
     shared = F.size(F.array_intersect("pairs", "template"))
