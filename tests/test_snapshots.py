@@ -55,7 +55,8 @@ def test_publish_then_rejected_refresh_keeps_previous(spark):
     assert refresh.current_generation(spark, root).count() == 24
     # A cut-off file rejects the whole refresh and names the file.
     bad = refresh.refresh(_landed(spark, [_report(1), _report(1)[:200]]), root, min_records=1)
-    assert not bad.accepted and bad.rule == "parse" and bad.bad_files[0][0] == 2
+    assert not bad.accepted and bad.rule == "parse"
+    assert [r.file_id for r in spark.read.parquet(bad.bad_files).collect()] == [2]
     # Too few rows are rejected by the row-count rule after staging.
     small = refresh.refresh(_landed(spark, [_report(1)]), root, min_records=10_000)
     assert not small.accepted and small.rule == "min_records"
@@ -173,3 +174,13 @@ def test_unmarked_snapshot_never_becomes_current(spark):
     store.write(_records(spark, [(dt.date(2026, 1, 2), 1, "GAS", 7, 0)] * 3))
     assert store.current().snapshot == first.snapshot
     assert [r["output_mwh"] for r in refresh.current_generation(spark, root).collect()] == [5]
+
+
+def test_a_rejection_names_every_bad_file(spark, tmp_path):
+    # Cut-off documents, made up for the test.
+    files = spark.createDataFrame(
+        [(i, 1, f"/in/{i}.xml", "<Document><DocBody><DailyData>") for i in range(25)],
+        "file_id long, area_id long, path string, body string")
+    bad = refresh.refresh(files, str(tmp_path / "table"))
+    assert not bad.accepted and bad.n_bad_files == 25
+    assert {r.file_id for r in spark.read.parquet(bad.bad_files).collect()} == set(range(25))
