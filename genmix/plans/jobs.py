@@ -11,23 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from genmix.operators import approx, events, kpi, mix, profiles, quality, readings, series
 from genmix.operators import generation as gen
 from genmix.plans import merge, refresh, runs
-from genmix.schema import FUEL_OUTPUT, GENERATION_COLUMNS, RECORD_COLUMNS, REPORT_FILES
+from genmix.schema import GENERATION_COLUMNS, LOADED_REPORT_COLUMNS, RECORD_COLUMNS
 from genmix.session import run_dir
 from genmix.sources import reports, snapshots, store, tables
 from genmix.streaming import aggregates as live
 from genmix.streaming import ingest, sinks
 from genmix.streaming import sources as stream_sources
 
-LOADED_REPORTS = T.StructType([REPORT_FILES["file_id"]] + [FUEL_OUTPUT[c] for c in RECORD_COLUMNS])
-QUARANTINED_FILES = T.StructType([REPORT_FILES["file_id"], REPORT_FILES["path"],
-                                  REPORT_FILES["landed_at"],
-                                  T.StructField("reason", T.StringType())])
-
 
 def _g(spark: SparkSession, root: str) -> DataFrame:
     return gen.generation_table(tables.fuel_output(spark, root))
@@ -280,22 +274,16 @@ def landed_file_inventory(spark: SparkSession, root: str) -> DataFrame:
     return reports.file_inventory(_files(spark, root))
 
 
-def _bulk_load(spark: SparkSession, root: str, name: str) -> refresh.LoadResult:
-    out = run_dir(spark, name)
-    return refresh.load_reports(_files(spark, root), f"{out}/rows", f"{out}/quarantine")
-
-
 def load_landed_reports(spark: SparkSession, root: str) -> DataFrame:
     """Load every parsing landed file; return the loaded rows as written."""
-    result = _bulk_load(spark, root, "load_landed_reports")
-    return spark.read.schema(LOADED_REPORTS).parquet(result.rows_path)
+    loaded = refresh.load_reports(_files(spark, root), run_dir(spark, "load_landed_reports"))
+    return loaded.clean.select(*LOADED_REPORT_COLUMNS)
 
 
 def report_parse_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Load every parsing landed file; return the quarantined files as written."""
-    result = _bulk_load(spark, root, "report_parse_quarantine")
-    return spark.read.schema(QUARANTINED_FILES).parquet(result.quarantine_path).select(
-        "file_id", "path", "reason")
+    loaded = refresh.load_reports(_files(spark, root), run_dir(spark, "report_parse_quarantine"))
+    return loaded.quarantine.select("file_id", "path", "reason")
 
 
 def refresh_snapshot(spark: SparkSession, root: str) -> DataFrame:

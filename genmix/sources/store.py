@@ -16,25 +16,28 @@ class Split:
     quarantine: DataFrame
 
 
-def write_split(rows_with_reason: DataFrame, out: str, reason: str = "reason") -> Split:
+def write_split(rows_with_reason: DataFrame, out: str, reason: str = "reason",
+                partition_by: tuple[str, ...] = (), mode: str = "errorifexists") -> Split:
     """Write rows without a reason to ``out/clean`` and the others to ``out/quarantine``.
 
     Both tables come from one job: the rows are written once, partitioned by
-    their status, so the input is computed a single time.
+    their status (and then by ``partition_by``), so the input is computed a
+    single time.
     """
     status = F.when(F.col(reason).isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     (rows_with_reason.withColumn("status", status)
-     .write.partitionBy("status").parquet(out))
+     .write.mode(mode).partitionBy("status", *partition_by).parquet(out))
     spark = rows_with_reason.sparkSession
     clean_path, quarantine_path = f"{out}/status=clean", f"{out}/status=quarantine"
     cols = list(rows_with_reason.columns)
     schema = rows_with_reason.schema
     return Split(clean_path, quarantine_path,
-                 _read_or_empty(spark, clean_path, schema).drop(reason),
-                 _read_or_empty(spark, quarantine_path, schema).select(*cols))
+                 read_or_empty(spark, clean_path, schema).drop(reason),
+                 read_or_empty(spark, quarantine_path, schema).select(*cols))
 
 
-def _read_or_empty(spark, path: str, schema) -> DataFrame:
+def read_or_empty(spark, path: str, schema) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one when nothing was written there."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if fs.exists(jvm_path):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from genmix.functions.fuel import NUCLEAR, RENEWABLE
-from genmix.operators.generation import with_generation_columns
+from genmix.operators.generation import GENERATION_SQL, with_generation_columns
 from genmix.operators.kpi import class_sum
 
 
@@ -65,11 +65,7 @@ def quality_alerts(health: DataFrame) -> DataFrame:
 
 # DuckDB statements for the final results, which equal the same aggregates over
 # the whole table.
-_G = ("(SELECT *, CASE WHEN fuel_type = 'NUCLEAR' THEN 'Nuclear' "
-      "WHEN fuel_type IN ('HYDRO', 'WIND', 'SOLAR', 'BIOFUEL') THEN 'Renewable' "
-      "WHEN fuel_type = 'GAS' THEN 'Fossil' ELSE 'Other' END AS generation_type, "
-      "CAST(day AS TIMESTAMP) + to_hours(CAST(hour AS BIGINT) - 1) AS timestamp "
-      "FROM fuel_output) g")
+_G = f"({GENERATION_SQL}) g"
 STREAM_HOURLY_BY_TYPE_SQL = (
     "SELECT area_id, timestamp, generation_type, sum(output_mwh)::BIGINT AS total_output, "
     f"count(*) AS n_rows FROM {_G} WHERE timestamp IS NOT NULL GROUP BY 1, 2, 3")

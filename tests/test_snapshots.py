@@ -122,12 +122,12 @@ def test_history_loads_end_on_last_accepted_report(spark, data_dir, folder):
     order = readings.report_order(tables.report_log(spark, root)).select(
         F.col("report_id").cast("string").alias("load_key"),
         F.struct("landed_at", "report_id").alias("load_order"))
-    paths = refresh.publish_loads(g, order, out, min_records=500)
+    loads = refresh.publish_loads(g, order, out, min_records=500)
     n_accepted = duckdb.sql(
         f"SELECT count(*) FROM (SELECT report_id FROM '{root}/fuel_output.parquet' GROUP BY 1 "
         "HAVING count(*) >= 500 AND count(*) FILTER (WHERE day IS NULL) = 0 "
         "AND count(output_mwh) > 0)").fetchall()[0][0]
-    assert len(paths) == n_accepted
+    assert loads.where("failed_rule IS NULL").count() == n_accepted
     assert folder == "odd" or n_accepted > 1
     assert refresh.current_generation(spark, out).count() == _last_accepted(root, 500)
 
@@ -147,9 +147,9 @@ def test_merge_one_report_at_a_time_equals_current_readings(spark, data_dir):
     expected = readings.current_readings(rows, log)
     assert sorted(map(tuple, one_by_one.collect()), key=repr) == \
         sorted(map(tuple, expected.collect()), key=repr)
-    versions = len(snapshots.SnapshotStore(spark, target).markers())
+    version = snapshots.SnapshotStore(spark, target).current()
     merge.merge_reports(rows, log, target)
-    assert len(snapshots.SnapshotStore(spark, target).markers()) == versions
+    assert snapshots.SnapshotStore(spark, target).current() == version
     batched = _root(spark)
     merge.merge_reports(rows, log, batched)
     assert sorted(map(tuple, merge.read_readings(spark, batched).collect()), key=repr) == \

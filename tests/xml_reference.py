@@ -1,6 +1,7 @@
 """A plain-Python reading of the report rules, used only to check the Spark parser.
 
-It follows the stated rules directly with ElementTree, one file at a time.
+It follows the stated rules directly with ElementTree, one file at a time, and
+stops reading at the end of DocBody.
 """
 
 from __future__ import annotations
@@ -9,8 +10,6 @@ import datetime as dt
 import re
 import xml.etree.ElementTree as ET
 
-BODY = re.compile(r"<((?:[A-Za-z_][\w.\-]*:)?DocBody)(?:\s[^>]*)?>.*?</\1\s*>", re.S)
-PREFIX = re.compile(r"<(/?)[A-Za-z_][\w.\-]*:")
 NUMBER = re.compile(r"^[ \t\n\r\f\v]*([+-]?[0-9]+)[ \t\n\r\f\v]*$")
 DAY = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
 
@@ -46,14 +45,20 @@ def _day(t):
 
 def parse(body: str):
     """(status, doc) for one body; doc is the DocBody element or None."""
-    m = BODY.search(body)
-    if not m:
-        return "malformed", None
-    text = PREFIX.sub(r"<\1", m.group(0))
+    parser = ET.XMLPullParser(["end"])
+    doc = None
     try:
-        doc = ET.fromstring(text)
+        parser.feed(body)
+        for _, el in parser.read_events():
+            if el.tag.split("}")[-1] == "DocBody":
+                doc = el
+                break
     except ET.ParseError:
+        pass
+    if doc is None:
         return "malformed", None
+    for el in doc.iter():
+        el.tag = el.tag.split("}")[-1]
     days = _children(doc, "DailyData")
     for d in days:
         if _day(_text(_children(d, "Day")[0] if _children(d, "Day") else None)) == "bad":
