@@ -19,6 +19,14 @@ def hour_start(day: Column | str, hour: Column | str) -> Column:
     return F.timestamp_add("HOUR", hour - F.lit(1), day.cast("timestamp_ntz"))
 
 
+def utc_clock(instant: Column) -> Column:
+    """An instant as zone-free UTC time, whatever the session's time zone."""
+    seconds = (F.unix_micros(instant).cast("decimal(18,0)") / 1000000).cast("decimal(18,6)")
+    none = F.lit(0)
+    return (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+            + F.make_dt_interval(none, none, none, seconds))
+
+
 def freshness_label(ts: Column | str) -> Column:
     """Text such as 'March 08, 2026 at 02:00' for a TIMESTAMP_NTZ value.
 

@@ -104,14 +104,14 @@ def rolling_low_carbon_share(g: DataFrame, days: int = 7) -> DataFrame:
              .agg(F.sum("output_mwh").alias("total"),
                   F.sum(F.when(F.col("generation_type").isin(*LOW_CARBON_CLASSES),
                                F.col("output_mwh"))).alias("low_carbon")))
-    spread = daily.select(
-        F.explode(F.sequence(F.col("date"), F.date_add(F.col("date"), days - 1)))
-        .alias("date"), "total", "low_carbon")
-    rolled = (spread.groupBy("date")
+    spread = daily.select(F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("offset"),
+                          "date", "total", "low_carbon")
+    rolled = (spread.groupBy(F.date_add("date", F.col("offset")).alias("date"))
               .agg(F.sum("low_carbon").alias("low_carbon_7d"),
-                   F.sum("total").alias("total_7d")))
-    present = daily.select("date")
-    return (rolled.join(present, "date", "left_semi")
+                   F.sum("total").alias("total_7d"),
+                   F.min("offset").alias("nearest")))
+    # Only dates with rows of their own (offset 0) are reported.
+    return (rolled.where(F.col("nearest") == 0).drop("nearest")
             .withColumn("low_carbon_share_7d",
                         ratio_half_up(F.col("low_carbon_7d"), F.col("total_7d"))))
 
