@@ -3,12 +3,15 @@
 Every job takes a session and the folder that holds the tables
 (``fuel_output``, ``report_log``, ``grid_areas``, ``report_files``), reads
 what it needs and returns the result as a lazy DataFrame with the default
-parameters. Jobs that publish or load data write below the session's shared
-folder (``spark.checkpoint.dir``) and return what they wrote, read back.
+parameters; jobs over a date range also take its first and last day. Jobs that
+publish or load data write below the session's shared folder
+(``spark.checkpoint.dir``) and return what they wrote, read back.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,8 @@ from genmix.streaming import aggregates as live
 from genmix.streaming import ingest, sinks
 from genmix.streaming import sources as stream_sources
 
+Day = dt.date | str
+
 
 def _g(spark: SparkSession, root: str) -> DataFrame:
     return gen.generation_table(tables.fuel_output(spark, root))
@@ -32,8 +37,9 @@ def generation_table(spark: SparkSession, root: str) -> DataFrame:
     return _g(spark, root)
 
 
-def date_range_filter(spark: SparkSession, root: str) -> DataFrame:
-    return gen.in_date_range(_g(spark, root))
+def date_range_filter(spark: SparkSession, root: str, start: Day = gen.DEFAULT_START,
+                      end: Day = gen.DEFAULT_END) -> DataFrame:
+    return gen.in_date_range(_g(spark, root), start, end)
 
 
 def low_carbon_filter(spark: SparkSession, root: str) -> DataFrame:
@@ -57,16 +63,19 @@ def freshness_label(spark: SparkSession, root: str) -> DataFrame:
     return kpi.freshness(_g(spark, root))
 
 
-def kpi_totals(spark: SparkSession, root: str) -> DataFrame:
-    return kpi.kpi_totals(_g(spark, root))
+def kpi_totals(spark: SparkSession, root: str, start: Day = gen.DEFAULT_START,
+               end: Day = gen.DEFAULT_END) -> DataFrame:
+    return kpi.kpi_totals(_g(spark, root), start, end)
 
 
-def kpi_shares(spark: SparkSession, root: str) -> DataFrame:
-    return kpi.kpi_shares(kpi.kpi_totals(_g(spark, root)))
+def kpi_shares(spark: SparkSession, root: str, start: Day = gen.DEFAULT_START,
+               end: Day = gen.DEFAULT_END) -> DataFrame:
+    return kpi.kpi_shares(kpi.kpi_totals(_g(spark, root), start, end))
 
 
-def kpi_cards(spark: SparkSession, root: str) -> DataFrame:
-    return kpi.kpi_cards(kpi.kpi_shares(kpi.kpi_totals(_g(spark, root))))
+def kpi_cards(spark: SparkSession, root: str, start: Day = gen.DEFAULT_START,
+              end: Day = gen.DEFAULT_END) -> DataFrame:
+    return kpi.kpi_cards(kpi.kpi_shares(kpi.kpi_totals(_g(spark, root), start, end)))
 
 
 # Series.
@@ -74,8 +83,9 @@ def daily_generation(spark: SparkSession, root: str) -> DataFrame:
     return series.daily_generation(_g(spark, root))
 
 
-def daily_generation_ranged(spark: SparkSession, root: str) -> DataFrame:
-    return series.daily_generation_ranged(_g(spark, root))
+def daily_generation_ranged(spark: SparkSession, root: str, start: Day = gen.DEFAULT_START,
+                            end: Day = gen.DEFAULT_END) -> DataFrame:
+    return series.daily_generation_ranged(_g(spark, root), start, end)
 
 
 def daily_series_long(spark: SparkSession, root: str) -> DataFrame:
@@ -114,8 +124,9 @@ def relative_output(spark: SparkSession, root: str) -> DataFrame:
     return series.relative_output(_g(spark, root))
 
 
-def relative_output_ranged(spark: SparkSession, root: str) -> DataFrame:
-    return series.relative_output_ranged(_g(spark, root))
+def relative_output_ranged(spark: SparkSession, root: str, start: Day = gen.DEFAULT_START,
+                           end: Day = gen.DEFAULT_END) -> DataFrame:
+    return series.relative_output_ranged(_g(spark, root), start, end)
 
 
 def hour_of_day_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -139,8 +150,9 @@ def ramp_rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Mix and shares.
-def generation_mix(spark: SparkSession, root: str) -> DataFrame:
-    return mix.generation_mix(_g(spark, root))
+def generation_mix(spark: SparkSession, root: str, start: Day = gen.DEFAULT_START,
+                   end: Day = gen.DEFAULT_END) -> DataFrame:
+    return mix.generation_mix(_g(spark, root), start, end)
 
 
 def totals_by_fuel(spark: SparkSession, root: str) -> DataFrame:
@@ -163,12 +175,16 @@ def output_variability(spark: SparkSession, root: str) -> DataFrame:
     return mix.output_variability(_g(spark, root))
 
 
-def generation_mix_by_area(spark: SparkSession, root: str) -> DataFrame:
-    return mix.generation_mix_by_area(_g(spark, root), tables.grid_areas(spark, root))
+def generation_mix_by_area(spark: SparkSession, root: str, start: Day = gen.DEFAULT_START,
+                           end: Day = gen.DEFAULT_END) -> DataFrame:
+    return mix.generation_mix_by_area(_g(spark, root), tables.grid_areas(spark, root),
+                                      start=start, end=end)
 
 
-def area_low_carbon_ranking(spark: SparkSession, root: str) -> DataFrame:
-    return mix.area_low_carbon_ranking(_g(spark, root), tables.grid_areas(spark, root))
+def area_low_carbon_ranking(spark: SparkSession, root: str, start: Day = gen.DEFAULT_START,
+                            end: Day = gen.DEFAULT_END) -> DataFrame:
+    return mix.area_low_carbon_ranking(_g(spark, root), tables.grid_areas(spark, root),
+                                       start=start, end=end)
 
 
 # Data quality.

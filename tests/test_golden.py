@@ -168,3 +168,20 @@ def test_daylight_saving_day_keeps_wall_clock(spark):
         assert kpi.freshness(first).collect()[0]["label"] == "March 08, 2026 at 02:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_jobs_take_a_date_range(spark, data_dir):
+    from genmix.plans import jobs
+    root = f"{data_dir}/sf0.001"
+    ranged = [jobs.date_range_filter, jobs.kpi_totals, jobs.kpi_shares, jobs.kpi_cards,
+              jobs.daily_generation_ranged, jobs.relative_output_ranged, jobs.generation_mix,
+              jobs.generation_mix_by_area, jobs.area_low_carbon_ranking]
+    for job in ranged:
+        assert job(spark, root, "2025-03-01", "2025-03-02").columns == job(spark, root).columns
+        with pytest.raises(ValueError, match="after end date"):
+            job(spark, root, "2025-03-02", "2025-03-01")
+    days = [r for r in jobs.daily_generation(spark, root).collect() if r["date"]]
+    some = days[2:5]
+    assert len(some) == 3
+    assert jobs.daily_generation_ranged(
+        spark, root, some[0]["date"], some[-1]["date"]).collect() == some
