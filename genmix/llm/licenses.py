@@ -3,7 +3,8 @@
 A text's lines, its paragraphs and the text itself are compared with licence
 templates by the Dice coefficient of their sets of word pairs. A pair of sets
 can only be similar enough if their sizes are, so each piece meets just the
-templates whose size fits its own.
+templates whose size fits its own. Pieces without any telling word of a template
+are passed over before their pairs are made.
 """
 
 from __future__ import annotations
@@ -72,6 +73,19 @@ def word_pairs(own_words: Column) -> Column:
     return F.array_distinct(pairs)
 
 
+def telling_words(template: Column, dice: float) -> Column:
+    """Words of a template's pairs of which every similar enough piece holds at least one.
+
+    Such a piece shares at least ``dice / (2 - dice)`` of the template's pairs, so
+    of any choice of one pair more than it may lack, it has one. The choice falls
+    on the pairs with the longest words, which are rare in other texts.
+    """
+    longest = F.transform(template, lambda pair: F.array_max(F.transform(
+        F.split(pair, " "), lambda word: F.struct(F.length(word).alias("length"), word.alias("word")))))
+    may_lack = F.floor(F.size(template) * (1 - dice / (2 - dice)) + 1e-9).cast("int")
+    return F.transform(F.slice(F.sort_array(longest, asc=False), 1, may_lack + 1), lambda x: x["word"])
+
+
 def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
          dice: float = 0.8, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
     """Licences whose notices a text holds.
@@ -89,6 +103,8 @@ def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
         "license", word_pairs(words(F.col("notice"))).alias("template"))
     # 2 |A & B| / (|A| + |B|) >= dice needs |A| between these multiples of |B|.
     low, high = dice / (2 - dice), (2 - dice) / dice
+    telling = stated.select(F.array_distinct(F.flatten(F.collect_list(
+        telling_words(F.col("template"), dice))))).first()[0]
     size = F.size("template")
     stated = stated.withColumn("n_pairs", F.explode(F.sequence(
         F.ceil(size * low - 1e-9).cast("int"), F.floor(size * high + 1e-9).cast("int"))))
@@ -97,8 +113,9 @@ def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     longest = LONGER_THAN_TEMPLATE * max(len(notice) for _, notice in templates)
     cut = docs.select(F.col(id_column).alias("doc_id"), F.explode(
         F.filter(pieces, lambda piece: F.length(piece) <= longest)).alias("piece"))
-    paired = cut.select("doc_id", F.xxhash64("piece").alias("piece"),
-                        word_pairs(words(F.col("piece"))).alias("pairs"))
+    worded = (cut.select("doc_id", F.xxhash64("piece").alias("piece"), words(F.col("piece")).alias("words"))
+              .where(F.arrays_overlap("words", F.lit(telling))))
+    paired = worded.select("doc_id", "piece", word_pairs(F.col("words")).alias("pairs"))
     shared = F.size(F.array_intersect("pairs", "template"))
     near = (paired.withColumn("n_pairs", F.size("pairs")).join(F.broadcast(stated), "n_pairs")
             .withColumn("dice", 2 * shared / (F.size("pairs") + F.size("template")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from random import Random
 
 from tokenizers import Tokenizer
 
@@ -89,6 +90,34 @@ def test_licence_notices(spark):
     assert {(r.doc_id, r.license) for r in rows} == {(0, "MIT"), (4, "CC-BY-NC-4.0")}
 
 
+def test_licence_notices_equal_comparison_with_every_template(spark):
+    def pairs(text):
+        found = re.findall(r"[^\W_]+", text.lower())
+        return set(zip(found, found[1:]))
+
+    # Notices with words dropped, replaced or added are made up for the test.
+    random = Random(5)
+    texts = []
+    for _, notice in licenses.TEMPLATES * 12:
+        own = notice.split()
+        for _ in range(random.randint(0, max(1, len(own) // 5))):
+            at = random.randrange(len(own))
+            own[at:at + random.randint(0, 1)] = random.choice([[], ["other"], ["some", "license"]])
+            own = own or ["none"]
+        texts.append(" ".join(own))
+    expected = set()
+    for i, text in enumerate(texts):
+        scores = []
+        for name, notice in licenses.TEMPLATES:
+            a, b = pairs(text), pairs(notice)
+            scores.append((-2 * len(a & b) / (len(a) + len(b)), name))
+        if -min(scores)[0] >= 0.8:
+            expected.add((i, min(scores)[1], -min(scores)[0]))
+    found = {(r.doc_id, r.license, r.best_dice) for r in licenses.scan(table(spark, texts)).collect()}
+    assert found == expected
+    assert len(texts) // 4 < len(found) < len(texts)
+
+
 def test_toxicity_finds_misspelt_words(spark):
     # Insults and labels are made up for the test.
     toxic = [f"you {w} number{i} today" for i in range(30) for w in ("idiot", "stupid", "moron")]
