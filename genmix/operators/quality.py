@@ -19,6 +19,8 @@ from genmix.schema import FUEL_OUTPUT_COLUMNS, GRAIN
 # The load rules, in the order a load is checked.
 RULES = ("not_empty", "timestamps_present", "outputs_present", "min_records")
 DEFAULT_MIN_RECORDS = 10000
+# Copies of one row that a task writes in a row.
+COPIES_PER_LOT = 10000
 
 
 class ValidationError(ValueError):
@@ -134,20 +136,18 @@ def with_reasons(rows: DataFrame) -> DataFrame:
     """Every fuel row with ``reason``: its first failing check, or NULL when clean.
 
     Beyond the row checks, every copy of an identical row except one is an
-    'exact_repeat'. The copy kept is the one with the smallest row id: an
-    aggregate over the distinct rows (combined map-side) finds those ids,
-    and rows are matched back on the row id alone, a unique key, so a large
-    group of copies spreads over all partitions instead of landing in one task.
+    'exact_repeat'. Identical rows are counted (combined map-side) and written
+    out again from their count, in lots of ``COPIES_PER_LOT`` that spread over
+    all partitions, so no task holds or writes a large group of copies alone.
     """
     cols = list(rows.columns)
-    with_id = (rows.withColumn("_row_id", F.monotonically_increasing_id())
-               .withColumn("_check", row_check(rows)))
-    keepers = (with_id.groupBy(*cols).agg(F.min("_row_id").alias("_row_id"))
-               .select("_row_id", F.lit(True).alias("_first")))
-    joined = with_id.join(keepers, "_row_id", "left")
-    reason = F.coalesce(F.col("_check"),
-                        F.when(F.col("_first").isNull(), F.lit("exact_repeat")))
-    return joined.select(*cols, reason.alias("reason"))
+    counted = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    lots = (counted.withColumn("_from", F.explode(F.sequence(F.lit(1), F.col("_n"), F.lit(COPIES_PER_LOT))))
+            .repartition(*cols, "_from"))
+    last = F.least(F.col("_n"), F.col("_from") + (COPIES_PER_LOT - 1))
+    copies = lots.withColumn("_copy", F.explode(F.sequence("_from", last)))
+    reason = F.coalesce(row_check(rows), F.when(F.col("_copy") > 1, F.lit("exact_repeat")))
+    return copies.select(*cols, reason.alias("reason"))
 
 
 def fuel_name_variants(rows: DataFrame) -> DataFrame:

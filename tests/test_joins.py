@@ -12,7 +12,7 @@ def test_same_rows_with_and_without_broadcast(spark, data_dir):
     rows = tables.fuel_output(spark, f"{data_dir}/odd")
     stats = rows.groupBy("area_id", "fuel_type").agg(F.count(F.lit(1)).alias("n"))
     small = join_aggregate(rows, stats, ["area_id", "fuel_type"])
-    large = join_aggregate(rows, stats, ["area_id", "fuel_type"], max_broadcast_rows=0)
+    large = join_aggregate(rows, stats, ["area_id", "fuel_type"], max_broadcast_bytes=0)
     assert small.columns == rows.columns + ["n"]
     plan = small._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
