@@ -208,13 +208,14 @@ def counted_repeats(texts: DataFrame, length: int) -> DataFrame:
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """Spans (doc_id, start, end) that together cover every repeated string."""
     found = saved(slices(docs, length))
-    often = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Both sides of a join by anchor are stored, so that Spark can split a frequent anchor's rows.
+    often = saved(found.groupBy("anchor").count().where("count > 1").select("anchor"))
     shared = saved(found.join(often, "anchor", "left_semi"))
     distinct = saved(shared.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "count")).alias("first")))
     equal = shared.join(distinct.where("copies > 1").select("anchor", "content"),
                         ["anchor", "content"], "left_semi")
-    unlike = (distinct.groupBy("anchor").agg(
+    unlike = saved(distinct.groupBy("anchor").agg(
         F.count("*").alias("n"), F.sum(F.col("first.count") + length).alias("bytes")).where("n > 1")
         .select("anchor", (F.col("bytes") > SORTED_BYTES).alias("large")))
     wanted = saved(distinct.join(unlike, "anchor").select("first.*", "anchor", "large"))
