@@ -17,13 +17,24 @@ from pyspark.sql import functions as F
 from genmix.llm.links import connected_components, in_blocks, key_runs, saved
 from genmix.llm.vectors import finite_vector, matrix, unit_rows
 
-PIVOTS = 128       # reference points, drawn from the vectors by a hash of their id
+PIVOTS = 128       # most reference points
+SAMPLE_ROWS = 4096  # vectors, about, that the pivots are chosen from
+APART = 0.8        # cosine that two pivots stay below, so that no dense group holds many of them
 NEAREST = 8        # pivots that describe a vector
 SHARED = 3         # pivots that two vectors must share to be compared
 LIST_ROWS = 4096   # longer inverted lists are compared in blocks of this many
 STEP = 256         # rows compared with a list at a time
 
 
+def spread(unit: np.ndarray) -> np.ndarray:
+    """The first rows, at most PIVOTS, that are far from every row taken before them."""
+    taken, left = [], unit
+    while len(left) and len(taken) < PIVOTS:
+        taken.append(left[0])
+        left = left[left @ left[0] < APART]
+    return np.array(taken)
+
+
 def describe(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     """Add ``nearest``: the numbers of each vector's nearest pivots, in order."""
 
@@ -43,28 +54,31 @@ def describe(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
 
 
 def list_links(pivot: np.ndarray, nearest: np.ndarray, rows: np.ndarray, block: np.ndarray,
-               one_block: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Links between the rows of one inverted list that belong to this list.
+               one_block: np.ndarray, copies: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """How many vectors each row of one inverted list is linked with, and the smallest row it reaches.
 
     A pair belongs to the list of the smallest pivot it shares, so that it is
-    found once however many lists hold it.
+    found once however many lists hold it. Only the links of STEP rows are held
+    at a time, because a dense list has nearly as many links as pairs.
     """
     named = np.zeros((len(rows), PIVOTS), np.float32)
     named[np.arange(len(rows))[:, None], nearest] = 1
     before = named.copy()
     before[:, pivot[0]:] = 0
-    a, b = [], []
+    at = np.arange(len(rows))
+    links, root = np.zeros(len(rows)), at
     for first in range(0, len(rows), STEP):
         part = slice(first, first + STEP)
         found = (named[part] @ named.T >= min(SHARED, nearest.shape[1])) & (before[part] @ before.T == 0)
+        found &= rows[part] @ rows.T >= cosine
         x, y = np.nonzero(found)
         x = x + first
         kept = (x < y) & (one_block[x] | (block[x] != block[y]))
         x, y = x[kept], y[kept]
-        near = np.einsum("ij,ij->i", rows[x], rows[y]) >= cosine
-        a.append(x[near])
-        b.append(y[near])
-    return np.concatenate(a), np.concatenate(b)
+        if len(x):
+            links += np.bincount(x, copies[y], len(rows)) + np.bincount(y, copies[x], len(rows))
+            root = roots(len(rows), np.concatenate([at, x]), np.concatenate([root, y]))
+    return links, root
 
 
 def roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -102,11 +116,13 @@ def near_duplicates(vectors: DataFrame, id_column: str = "vec_id", vector_column
     classes = saved(usable_rows.groupBy("same", "vector").agg(
         F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
         .select("vec_id", "copies", "same", "vector"))
-    sample = classes.orderBy(F.xxhash64("vec_id")).limit(PIVOTS).select("vector").toArrow()
+    parts = -(-classes.count() // SAMPLE_ROWS)
+    sample = (classes.where(F.pmod(F.xxhash64("vec_id"), F.lit(max(parts, 1))) == 0)
+              .select(F.xxhash64("vec_id").alias("place"), "vector").toArrow().sort_by("place"))
     if not sample.num_rows:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"),
                            F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    pivots = unit_rows(matrix(sample.column(0)))
+    pivots = spread(unit_rows(matrix(sample.column(1))))
     lists = (describe(classes, pivots).withColumn("pivot", F.explode("nearest"))
              .withColumn("list", F.xxhash64("same", "pivot")).withColumn("one", F.lit(1)))
 
@@ -121,15 +137,14 @@ def near_duplicates(vectors: DataFrame, id_column: str = "vec_id", vector_column
                     continue
                 own = slice(first, last)
                 unit = unit_rows(matrix(table.column("vector").slice(first, last - first)))
-                a, b = list_links(pivot[own], nearest[own], unit, block[own], one_block[own], cosine)
-                if not len(a):
-                    continue
-                n = last - first
-                links = (np.bincount(a, copies[own][b], n) + np.bincount(b, copies[own][a], n))
+                links, root = list_links(pivot[own], nearest[own], unit, block[own], one_block[own],
+                                         copies[own], cosine)
                 some = np.flatnonzero(links)
+                if not len(some):
+                    continue
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[own][some]), pa.array(links[some].astype(np.int64)),
-                     pa.array(ids[own][roots(n, a, b)[some]])], ["vec_id", "links", "root"])
+                     pa.array(ids[own][root[some]])], ["vec_id", "links", "root"])
 
     found = saved(
         in_blocks(lists, "list", "vec_id", "one", LIST_ROWS)

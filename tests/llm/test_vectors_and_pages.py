@@ -43,6 +43,19 @@ def test_vector_links_match_brute_force(spark, monkeypatch):
     assert all(found[i].n_links == 0 and found[i].kept for i in (900, 901, 902, 903))
 
 
+def test_vector_links_within_a_group_of_a_third_of_the_rows(spark):
+    random = np.random.default_rng(2)
+    centre = random.normal(size=64)
+    data = np.concatenate([random.normal(size=(600, 64)), centre + random.normal(size=(300, 64)) * 0.15])
+    rows = [(i, [float(x) for x in v], 1) for i, v in enumerate(data)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    unit = data / np.linalg.norm(data, axis=1)[:, None]
+    linked = (unit @ unit.T >= 0.93).sum(1) - 1
+    own = {r.vec_id: r.n_links for r in near_vectors.near_duplicates(vectors).collect()}
+    assert all(own[i] <= linked[i] for i in own)
+    assert sum(own.values()) >= 0.9 * linked.sum() > 0
+
+
 def test_archives_round_trip(spark):
     pages = [(1, "http://a.example", "<p>é</p>"), (2, None, None), (3, "http://b.example", "<p>é</p>"),
              (4, "http://c.example\r\nX: 1", "x" * 100_000), (5, "http://d.example", "")]
