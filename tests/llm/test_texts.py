@@ -90,6 +90,12 @@ def test_licence_notices(spark):
     assert {(r.doc_id, r.license) for r in rows} == {(0, "MIT"), (4, "CC-BY-NC-4.0")}
 
 
+def test_licence_notice_stated_many_times_in_one_paragraph(spark):
+    grant = next(notice for _, notice in licenses.TEMPLATES if notice.startswith("Permission is hereby"))
+    rows = licenses.scan(table(spark, [" ".join([grant] * 5)])).collect()
+    assert [(r.doc_id, r.license) for r in rows] == [(0, "MIT")]
+
+
 def test_licence_notices_equal_comparison_with_every_template(spark):
     def pairs(text):
         found = re.findall(r"[^\W_]+", text.lower())
