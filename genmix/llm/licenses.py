@@ -1,10 +1,10 @@
 """Finding licence notices in texts with DataFrame functions only.
 
-A text's lines, its paragraphs and the text itself are compared with licence
-templates by the Dice coefficient of their sets of word pairs. A pair of sets
-can only be similar enough if their sizes are, so each piece meets just the
-templates whose size fits its own. Pieces without any telling word of a template
-are passed over before their pairs are made.
+Runs of a text's words are compared with licence templates by the Dice
+coefficient of their sets of word pairs: every line, every paragraph, the text
+itself, and every run of as many words as the template has. A run can only be
+similar enough if it holds one of the template's telling pairs, so runs without
+any are passed over, and so are whole texts.
 """
 
 from __future__ import annotations
@@ -12,6 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted "
+    "provided that the following conditions are met: 1. Redistributions of source code must retain the "
+    "above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in "
+    "binary form must reproduce the above copyright notice, this list of conditions and the following "
+    "disclaimer in the documentation and/or other materials provided with the distribution.")
+
 # Notices as their licences or their authors recommend them, by SPDX identifier.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
@@ -51,36 +58,74 @@ TEMPLATES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International "
                   "License."),
+    # Passages of the licence texts themselves.
+    ("BSD-2-Clause", BSD_CONDITIONS),
+    ("BSD-3-Clause", BSD_CONDITIONS + " 3. Neither the name of the copyright holder nor the names of its "
+                     "contributors may be used to endorse or promote products derived from this "
+                     "software without specific prior written permission."),
+    ("Apache-2.0", "\"License\" shall mean the terms and conditions for use, reproduction, and "
+                   "distribution as defined by Sections 1 through 9 of this document."),
+    ("GPL-2.0", "The licenses for most software are designed to take away your freedom to share and "
+                "change it. By contrast, the GNU General Public License is intended to guarantee your "
+                "freedom to share and change free software--to make sure the software is free for all "
+                "its users."),
+    ("GPL-3.0", "The GNU General Public License is a free, copyleft license for software and other "
+                "kinds of works."),
+    ("LGPL-3.0", "This version of the GNU Lesser General Public License incorporates the terms and "
+                 "conditions of version 3 of the GNU General Public License, supplemented by the "
+                 "additional permissions listed below."),
+    ("AGPL-3.0", "The GNU Affero General Public License is a free, copyleft license for software and "
+                 "other kinds of works, specifically designed to ensure cooperation with the community "
+                 "in the case of network server software."),
+    ("MPL-2.0", "\"Contributor\" means each individual or legal entity that creates, contributes to the "
+                "creation of, or owns Covered Software."),
+    ("CC0-1.0", "The laws of most jurisdictions throughout the world automatically confer exclusive "
+                "Copyright and Related Rights (defined below) upon the creator and subsequent owner(s) "
+                "(each and all, an \"owner\") of an original work of authorship and/or a database "
+                "(each, a \"Work\")."),
 ]
 
 
-def words(text: Column) -> Column:
-    """Lower-case words; everything but letters and digits separates them."""
-    plain = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+LINE, PARAGRAPH = "\n", "\f"  # stand among a text's words where a line or a paragraph ends
+
+
+def tokens(text: Column) -> Column:
+    """Lower-case words and the marks of line and paragraph ends; all else separates them."""
+    marked = F.regexp_replace(F.regexp_replace(F.lower(text), "\f", " "), r"\R\s*\R", f" {PARAGRAPH} ")
+    marked = F.regexp_replace(marked, r"\R", f" {LINE} ")
+    plain = F.regexp_replace(marked, r"[^\p{L}\p{N}\n\f]+", " ")
     return F.filter(F.split(plain, " "), lambda w: w != "")
 
 
 def word_pairs(own_words: Column) -> Column:
-    """Distinct pairs of neighbouring words; none for fewer than two words."""
-    pairs = F.zip_with(F.slice(own_words, 1, F.greatest(F.size(own_words) - 1, F.lit(0))),
-                       F.slice(own_words, 2, F.greatest(F.size(own_words) - 1, F.lit(0))),
-                       lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(pairs)
+    """Pairs of neighbouring words; none for fewer than two words."""
+    others = F.greatest(F.size(own_words) - 1, F.lit(0))
+    return F.zip_with(F.slice(own_words, 1, others), F.slice(own_words, 2, others),
+                      lambda a, b: F.concat_ws(" ", a, b))
 
 
-def telling_words(template: Column, dice: float) -> Column:
-    """Words of a template's pairs of which every similar enough piece holds at least one.
+def telling_pairs(template: Column, dice: float) -> Column:
+    """Pairs of a template of which every similar enough run holds at least one, with their longest word.
 
-    Such a piece shares at least ``dice / (2 - dice)`` of the template's pairs, so
+    Such a run shares at least ``dice / (2 - dice)`` of the template's pairs, so
     of any choice of one pair more than it may lack, it has one. The choice falls
     on the pairs with the longest words, which are rare in other texts.
     """
     longest = F.transform(template, lambda pair: F.array_max(F.transform(
-        F.split(pair, " "), lambda word: F.struct(F.length(word).alias("length"), word.alias("word")))))
+        F.split(pair, " "), lambda word: F.struct(F.length(word).alias("length"), word.alias("word"),
+                                                  pair.alias("pair")))))
     may_lack = F.floor(F.size(template) * (1 - dice / (2 - dice)) + 1e-9).cast("int")
-    return F.transform(F.slice(F.sort_array(longest, asc=False), 1, may_lack + 1), lambda x: x["word"])
+    return F.slice(F.sort_array(longest, asc=False), 1, may_lack + 1)
+
+
+def between(ends: Column, n_words: Column) -> Column:
+    """Runs (first, last) that lie between the given ends, the last one exclusive."""
+    return F.zip_with(F.concat(F.array(F.lit(0)), ends), F.concat(ends, F.array(n_words)),
+                      lambda a, b: F.struct(a.alias("first"), b.alias("last")))
 
 
 def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -88,33 +133,74 @@ def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     """Licences whose notices a text holds.
 
     Returns ``doc_id, license, n_notices, best_dice``: a row for each document
-    and licence found. Every line, every paragraph and the whole text count as a
-    notice if their Dice coefficient with a template is at least ``dice``; each
-    is given to its most similar template (ties: the first identifier). A null
-    or empty text yields no row, repeated rows count together, and other columns
-    are ignored.
+    and licence found. A run of words is a notice if its Dice coefficient with a
+    template is at least ``dice``. Of runs that overlap, the one with the largest
+    product of shared pairs and coefficient counts (ties: the first identifier),
+    so a long notice is not taken for a shorter one that it contains. Notices of
+    the same words count once. A null or empty text yields no row, repeated rows
+    count together, and other columns are ignored.
     """
-    spark = docs.sparkSession
-    stated = spark.createDataFrame(templates, "license string, notice string").select(
-        "license", word_pairs(words(F.col("notice"))).alias("template"))
-    # 2 |A & B| / (|A| + |B|) >= dice needs |A| between these multiples of |B|.
-    low, high = dice / (2 - dice), (2 - dice) / dice
-    telling = stated.select(F.array_distinct(F.flatten(F.collect_list(
-        telling_words(F.col("template"), dice))))).first()[0]
-    size = F.size("template")
-    stated = stated.withColumn("n_pairs", F.explode(F.sequence(
-        F.ceil(size * low - 1e-9).cast("int"), F.floor(size * high + 1e-9).cast("int"))))
-    text = F.col(text_column)
-    pieces = F.array_distinct(F.concat(F.split(text, r"\R"), F.split(text, r"\R\s*\R"), F.array(text)))
-    cut = docs.select(F.col(id_column).alias("doc_id"), F.explode(pieces).alias("piece"))
-    worded = (cut.select("doc_id", F.xxhash64("piece").alias("piece"), words(F.col("piece")).alias("words"))
-              .where(F.arrays_overlap("words", F.lit(telling))))
-    paired = worded.select("doc_id", "piece", word_pairs(F.col("words")).alias("pairs"))
-    shared = F.size(F.array_intersect("pairs", "template"))
-    near = (paired.withColumn("n_pairs", F.size("pairs")).join(F.broadcast(stated), "n_pairs")
-            .withColumn("dice", 2 * shared / (F.size("pairs") + F.size("template")))
-            .where(F.col("dice") >= dice))
-    best = near.groupBy("doc_id", "piece").agg(
-        F.min(F.struct((-F.col("dice")).alias("less"), "license")).alias("best"))
-    return best.groupBy("doc_id", F.col("best.license").alias("license")).agg(
-        F.count("*").alias("n_notices"), F.max(-F.col("best.less")).alias("best_dice"))
+    notice = F.filter(tokens(F.col("notice")), lambda w: ~w.isin(LINE, PARAGRAPH))
+    stated = (docs.sparkSession.createDataFrame(templates, "license string, notice string")
+              .select("license", F.size(notice).alias("length"),
+                      F.array_distinct(word_pairs(notice)).alias("template"))
+              .withColumn("telling", telling_pairs(F.col("template"), dice)))
+    telling_words, telling = stated.select(*(F.array_distinct(F.flatten(F.collect_list(f"telling.{part}")))
+                                             for part in ("word", "pair"))).first()
+    stated = stated.withColumn("telling", F.col("telling.pair"))
+
+    # A mark's place less the marks before it is the number of words before it.
+    marks = F.transform(F.filter(F.transform("tokens", lambda w, i: F.struct(w.alias("w"), i.alias("i"))),
+                                 lambda x: x["w"].isin(LINE, PARAGRAPH)),
+                        lambda x, k: F.struct(x["w"].alias("w"), (x["i"] - k).alias("at")))
+    paragraphs = F.filter("marks", lambda x: x["w"] == PARAGRAPH)
+    n_words = F.size("words")
+    # Most texts end here, after one cut into words; a list of one keeps it from being made again.
+    plain = F.array(F.split(F.lower(text_column), r"[^\p{L}\p{N}]+"))
+    told = F.exists(plain, lambda w: F.arrays_overlap(w, F.lit(telling_words))
+                    & F.arrays_overlap(word_pairs(w), F.lit(telling)))
+    cut = (docs.where(told).select(F.col(id_column).alias("doc_id"), F.xxhash64(text_column).alias("text"),
+                                   tokens(F.col(text_column)).alias("tokens"))
+           .withColumn("marks", marks)
+           .withColumn("words", F.filter("tokens", lambda w: ~w.isin(LINE, PARAGRAPH)))
+           .select("doc_id", "text", "words", word_pairs(F.col("words")).alias("pairs"),
+                   F.array_distinct(F.concat(
+                       between(F.col("marks.at"), n_words),
+                       between(F.transform(paragraphs, lambda x: x["at"]), n_words),
+                       F.array(F.struct(F.lit(0).alias("first"), n_words.alias("last"))))).alias("pieces")))
+
+    places = F.filter(F.transform("pairs", lambda p, i: F.when(F.array_contains("telling", p), i)),
+                      lambda i: i.isNotNull())
+    latest = n_words - F.col("length")
+    starts = F.array_distinct(F.flatten(F.transform("places", lambda p: F.filter(
+        F.sequence(F.greatest(p - F.col("length") + 2, F.lit(0)), p), lambda s: s <= latest))))
+    pieces = F.filter("pieces", lambda r: F.exists(
+        "places", lambda p: (p >= r["first"]) & (p < r["last"] - 1)))
+    runs = F.array_union(pieces, F.transform(starts, lambda s: F.struct(
+        s.alias("first"), (s + F.col("length")).alias("last"))))
+
+    def compared(run: Column) -> Column:
+        own = F.array_distinct(F.slice("pairs", run["first"] + 1, run["last"] - run["first"] - 1))
+        return F.struct(run["first"].alias("first"), run["last"].alias("last"), F.size(own).alias("own"),
+                        F.size(F.array_intersect(own, "template")).alias("shared"))
+
+    def scored(run: Column) -> Column:
+        value = 2 * run["shared"] / (run["own"] + F.size("template"))
+        return F.struct((-value * run["shared"]).alias("less"), F.col("license").alias("license"),
+                        run["first"].alias("first"), run["last"].alias("last"), value.alias("dice"),
+                        F.xxhash64(F.slice("words", run["first"] + 1, run["last"] - run["first"])).alias("words"))
+
+    # No filter on ``found`` here: it would be moved into the join and compute all runs there once more.
+    near = (cut.join(F.broadcast(stated), F.arrays_overlap("pairs", "telling"))
+            .withColumn("places", places).withColumn("runs", F.transform(runs, compared))
+            .select("doc_id", "text", F.transform(F.filter("runs", lambda r: 2 * r["shared"] >= dice * (
+                r["own"] + F.size("template")) - 1e-9), scored).alias("found")))
+    found = near.groupBy("doc_id", "text").agg(F.array_sort(F.array_distinct(F.flatten(
+        F.collect_list("found")))).alias("found"))
+    # Best first, each run is taken unless it overlaps one taken before.
+    taken = F.aggregate("found", F.slice("found", 1, 0), lambda kept, run: F.when(
+        F.exists(kept, lambda k: (k["first"] < run["last"]) & (run["first"] < k["last"])), kept)
+        .otherwise(F.concat(kept, F.array(run))))
+    return (found.select("doc_id", F.explode(taken).alias("run"))
+            .groupBy("doc_id", F.col("run.license").alias("license"))
+            .agg(F.count_distinct("run.words").alias("n_notices"), F.max("run.dice").alias("best_dice")))

@@ -96,10 +96,26 @@ def test_licence_notice_stated_many_times_in_one_paragraph(spark):
     assert [(r.doc_id, r.license) for r in rows] == [(0, "MIT")]
 
 
+def test_licence_notices_within_other_text(spark):
+    # Names and surrounding sentences are made up for the test.
+    conditions = licenses.BSD_CONDITIONS.replace(". ", ".\n")
+    texts = ["Copyright (c) 2020 Jane Doe. Released under the MIT License.",
+             "See the docs. Licensed under CC BY-NC 4.0. All else follows.",
+             f"Copyright Jane Doe\n\n{conditions}\n\nThis software is provided as is.",
+             "Licensed under the MIT License. " + "-" * 3000 + " Licensed under the BSD 2-Clause License.",
+             "\n".join(n for _, n in licenses.TEMPLATES if "Neither the name" in n)]
+    found = {(r.doc_id, r.license) for r in licenses.scan(table(spark, texts)).collect()}
+    assert found == {(0, "MIT"), (1, "CC-BY-NC-4.0"), (2, "BSD-2-Clause"), (3, "MIT"),
+                     (3, "BSD-2-Clause"), (4, "BSD-3-Clause")}
+
+
 def test_licence_notices_equal_comparison_with_every_template(spark):
-    def pairs(text):
-        found = re.findall(r"[^\W_]+", text.lower())
-        return set(zip(found, found[1:]))
+    def split(text):
+        return re.findall(r"[^\W_]+", text.lower())
+
+    def compared(own, other):
+        a, b = set(zip(own, own[1:])), set(zip(other, other[1:]))
+        return len(a & b), 2 * len(a & b) / (len(a) + len(b))
 
     # Notices with words dropped, replaced or added are made up for the test.
     random = Random(5)
@@ -111,16 +127,25 @@ def test_licence_notices_equal_comparison_with_every_template(spark):
             own[at:at + random.randint(0, 1)] = random.choice([[], ["other"], ["some", "license"]])
             own = own or ["none"]
         texts.append(" ".join(own))
-    expected = set()
+    expected, alike = set(), set()
     for i, text in enumerate(texts):
-        scores = []
+        own, runs = split(text), set()
         for name, notice in licenses.TEMPLATES:
-            a, b = pairs(text), pairs(notice)
-            scores.append((-2 * len(a & b) / (len(a) + len(b)), name))
-        if -min(scores)[0] >= 0.8:
-            expected.add((i, min(scores)[1], -min(scores)[0]))
+            other = split(notice)
+            if compared(own, other)[1] >= 0.8:
+                alike.add(i)
+            for first, last in {(0, len(own)), *((k, k + len(other)) for k in range(len(own) - len(other) + 1))}:
+                shared, dice = compared(own[first:last], other)
+                if dice >= 0.8:
+                    runs.add((-dice * shared, name, first, last, dice))
+        taken = []
+        for run in sorted(runs):
+            if all(run[2] >= k[3] or k[2] >= run[3] for k in taken):
+                taken.append(run)
+        expected |= {(i, name, max(k[4] for k in taken if k[1] == name)) for name in {k[1] for k in taken}}
     found = {(r.doc_id, r.license, r.best_dice) for r in licenses.scan(table(spark, texts)).collect()}
     assert found == expected
+    assert alike <= {i for i, _, _ in found}
     assert len(texts) // 4 < len(found) < len(texts)
 
 
