@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import math
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,7 +33,6 @@ from genmix.llm.words import lower_bytes, word_spans
 from genmix.llm.wordtable import word_table
 
 CHUNK_TOKENS = 2_000_000  # words of the texts that share a table of distinct words
-PIECE_BYTES = 16          # longer pieces of the vocabulary are left out
 RANK_WEIGHT = 1000.0      # training pieces that the vocabulary's own ranks count as
 LATTICE_WORDS = 100_000   # words that are scored at a time
 
@@ -96,11 +96,15 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class Pieces:
-    """Log probabilities (natural) of the vocabulary's pieces by their hash, and of a word's end."""
+    """Log probabilities (natural) of the vocabulary's pieces by their hash, and of a word's end.
+
+    ``sizes`` are the distinct lengths of pieces in bytes, in ascending order.
+    """
 
     hashes: np.ndarray
     logs: np.ndarray
     stop: float
+    sizes: list[int]
 
     def words(self, words: pa.Array) -> np.ndarray:
         """Log probability of each word, over all its splits into pieces."""
@@ -109,21 +113,22 @@ class Pieces:
         order = np.argsort(-size, kind="stable")
         starts, size = offsets[:-1][order], size[order]
         sums = prefix_sums(data)
-        # Forward sums of the last positions, for the words that are long enough.
-        reach = np.full((PIECE_BYTES + 1, len(size)), -np.inf)
-        reach[0] = 0
+        # Forward sums of the last positions, each for the words that are long enough.
+        reach = deque([np.zeros(len(size))], maxlen=self.sizes[-1])
         out = np.zeros(len(size))
         for at in range(1, int(size.max(initial=0)) + 1):
             active = int(np.searchsorted(-size, -at, "right"))
             total = np.full(active, -np.inf)
-            for length in range(1, min(PIECE_BYTES, at) + 1):
+            for length in self.sizes:
+                if length > at:
+                    break
                 end = starts[:active] + at
                 found = span_hashes(sums, end - length, end)
                 place = np.minimum(np.searchsorted(self.hashes, found), len(self.hashes) - 1)
                 hit = np.flatnonzero(self.hashes[place] == found)
-                before = reach[(at - length) % (PIECE_BYTES + 1), hit]
+                before = reach[-length][hit]
                 total[hit] = np.logaddexp(total[hit], before + self.logs[place[hit]])
-            reach[at % (PIECE_BYTES + 1), :active] = total
+            reach.append(total)
             ended = slice(int(np.searchsorted(-size, -at, "left")), active)
             out[order[ended]] = total[ended] + self.stop
         return out
@@ -159,7 +164,7 @@ def learn_pieces(words: DataFrame, tokenizer_path: str, ranks_path: str) -> Piec
     scale = RANK_WEIGHT / sum(1 / (r + 1) for r in vocabulary)
     for rank, piece in vocabulary.items():
         piece = piece.removeprefix(b" ")  # pieces at a word's start have a blank
-        if 0 < len(piece) <= PIECE_BYTES:
+        if piece:
             weights[piece] = weights.get(piece, 0) + counts.get(rank, 0) + scale / (rank + 1)
     data, offsets = text_bytes(pa.array(list(weights), pa.binary()))
     hashes = span_hashes(prefix_sums(data), offsets[:-1], offsets[1:])
@@ -167,7 +172,7 @@ def learn_pieces(words: DataFrame, tokenizer_path: str, ranks_path: str) -> Piec
     ends = known.count() + RANK_WEIGHT / 3
     total = sum(weights.values()) + ends
     return Pieces(hashes[order], np.log(np.array(list(weights.values())) / total)[order],
-                  math.log(ends / total))
+                  math.log(ends / total), sorted({len(piece) for piece in weights}))
 
 
 def score(docs: DataFrame, tokenizer_path: str, ranks_path: str) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import base64
+import math
 import re
 from collections import Counter
 from random import Random
 
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from genmix.llm import bpe, licenses, likelihood, near_text, packing, repeats, toxicity
@@ -175,6 +178,26 @@ def test_likelihood_counts_and_prefers_seen_text(spark, odd_texts, tokenizers_di
     assert seen.score / 7 > unseen.score / 4
 
 
+def test_likelihood_sums_over_pieces_of_any_length(spark, tokenizers_dir):
+    ranks = f"{tokenizers_dir}/byte_bpe_50k.tiktoken"
+    weights = Counter()
+    with open(ranks, "rb") as f:
+        for piece, rank in map(bytes.split, f):
+            weights[base64.b64decode(piece).removeprefix(b" ")] += 1 / (int(rank) + 1)
+    del weights[b""]
+    longest = max((p for p in weights if not p.isspace()), key=len)
+    words = [longest, b"x" + longest, b"the", b"internationalisation"]
+    none = spark.createDataFrame([], "word binary, count long")
+    pieces = likelihood.learn_pieces(none, f"{tokenizers_dir}/byte_bpe_50k.json", ranks)
+    found = pieces.words(pa.array(words, pa.binary())) - pieces.stop
+    scale = math.exp(pieces.words(pa.array([b"a"], pa.binary()))[0] - pieces.stop) / weights[b"a"]
+    for word, own in zip(words, found, strict=True):
+        sums = [1.0]
+        for end in range(1, len(word) + 1):
+            sums.append(sum(sums[k] * weights[word[k:end]] * scale for k in range(end)))
+        assert len(longest) > 16 and math.isclose(own, math.log(sums[-1]), rel_tol=1e-9)
+
+
 def test_empty_tables(spark, tokenizers_dir):
     none = table(spark, ["x"]).limit(0)
     path = f"{tokenizers_dir}/byte_bpe_50k.json"
