@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genmix.llm import (bpe, licenses, likelihood, near_text, near_vectors, packing, repeats, top_k, toxicity, vectors,
-                        warc)
+from genmix.llm import (alignment, bpe, licenses, likelihood, near_text, near_vectors, packing, repeats, top_k,
+                        toxicity, vectors, warc)
 from genmix.session import run_dir
 from genmix.sources.tables import read_table
 
@@ -108,3 +108,11 @@ def score_likelihood(spark: SparkSession, root: str) -> DataFrame:
                               tokenizer_file("byte_bpe_50k.tiktoken"))
     return scores.select("doc_id", held_out(7).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document."""
+    aligned = alignment.align(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                              tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", F.lit("")).otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return aligned.select("doc_id", *alignment.FIGURES, digest.alias("groups_sha256"))
