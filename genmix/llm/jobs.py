@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genmix.llm import (alignment, bpe, licenses, likelihood, near_text, near_vectors, packing, repeats, top_k,
-                        toxicity, vectors, warc)
+from genmix.llm import (alignment, bpe, licenses, likelihood, near_text, near_vectors, packing, page_text, repeats,
+                        top_k, toxicity, vectors, warc)
 from genmix.session import run_dir
 from genmix.sources.tables import read_table
 
@@ -116,3 +116,9 @@ def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
                               tokenizer_file("piece_bpe_32k.model"))
     digest = F.when(F.col("groups") == "", F.lit("")).otherwise(F.sha2(F.col("groups").cast("binary"), 256))
     return aligned.select("doc_id", *alignment.FIGURES, digest.alias("groups_sha256"))
+
+
+def extract_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    texts = page_text.main_text(read_table(spark, root, "pages"))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
