@@ -1,7 +1,8 @@
 """Which tokens of two tokenizers stand for the same text, counted over a corpus.
 
 Both tokenizers cut a text's bytes into tokens; tokens that overlap are linked.
-A first pass over the documents finds the pairs of ids that are linked in them.
+The documents are encoded once and their ids stored. A first pass over these
+aligns them and finds the pairs of ids that are linked.
 The distinct pairs get numbers by minimal perfect hashing, and the documents
 that hold each pair are counted in dense vectors with a place for every number,
 which are added up in a tree. A second pass aligns the documents again and
@@ -17,11 +18,12 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from genmix.llm.arrow import list_column, text_chunks
+from genmix.llm.arrow import list_column, row_chunks, text_bytes, text_chunks
 from genmix.llm.links import saved
 from genmix.llm.perfect_hash import PerfectHash
 from genmix.llm.wordtable import END, WordTable
@@ -33,6 +35,8 @@ FAN_IN = 32                 # vectors that are added up at a time
 HELD_PAIRS = 2_000_000      # pairs that a task holds before it hands them on
 BROADCAST_PAIRS = 4_000_000  # pairs, about 13 bytes each, that are sent to every task
 MULTIPLIER = 1_640_531_527  # spreads pairs over buckets
+CHUNK_TOKENS = 200_000  # tokens of the first tokenizer that are aligned at a time
+ID = np.dtype(np.uint16)
 FIGURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
@@ -113,31 +117,36 @@ class Aligner:
                         for i, name in enumerate(names)]
         if any("▁" in name.lstrip("▁") for name in names):
             raise ValueError(f"{piece_path} has pieces that go on over a blank")
-        if len(self.a_bytes) * len(self.b_bytes) > 1 << 32:
-            raise ValueError("the vocabularies have too many pairs of ids")
+        if max(len(self.a_bytes), len(self.b_bytes)) > 1 << 16:
+            raise ValueError("a vocabulary has more than 65,536 ids")
         self.a_sizes, self.b_sizes = (np.array([len(x) for x in t]) for t in (self.a_bytes, self.b_bytes))
 
-    def align(self, texts: list[str | None]) -> Aligned:
-        """Null and empty texts, and those that a tokenizer alters, have no tokens."""
-        known = [i for i, t in enumerate(texts) if t]
-        data = [" " + texts[i] for i in known]
-        sides = []
+    def encode(self, texts: list[str | None]) -> tuple[pa.Array, pa.Array]:
+        """Both tokenizers' ids of each text, as bytes; none if it is null or empty, or if one alters it."""
+        data = [" " + text if text else "" for text in texts]
+        sides, same = [], np.ones(len(data), bool)
         for words, names in ((self.a_words, self.a_bytes), (self.b_words, self.b_bytes)):
-            ids, offsets = words.encode(data) if data else (np.zeros(0, np.int32), [0])
+            ids, offsets = words.encode(data)
             whole = [names[i] for i in ids.tolist()]
-            sides.append(([ids[x:y] for x, y in zip(offsets[:-1], offsets[1:], strict=True)],
-                          [b"".join(whole[x:y]) for x, y in zip(offsets[:-1], offsets[1:], strict=True)]))
-        kept = [i for i, text in enumerate(data) if sides[0][1][i] == sides[1][1][i] == text.encode()]
-        sizes = [len(sides[0][1][i]) for i in kept]
-        a, b = (np.concatenate([np.zeros(0, np.int64), *(ids[i] for i in kept)]) for ids, _ in sides)
-        a_ends, b_ends, text_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b]), np.cumsum(sizes, dtype=int)
-        a_here, b_here = np.zeros((2, sum(sizes) + 1), bool)
+            for i, text in enumerate(data):
+                same[i] &= b"".join(whole[offsets[i]:offsets[i + 1]]) == text.encode()
+            sides.append((ids, offsets))
+        return tuple(id_bytes(ids[np.repeat(same, np.diff(offsets))], np.diff(offsets) * same)
+                     for ids, offsets in sides)
+
+    def align(self, a_ids: pa.Array, b_ids: pa.Array) -> Aligned:
+        a, b = (text_bytes(x)[0].view(ID).astype(np.int64) for x in (a_ids, b_ids))
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        lengths = np.asarray(pc.binary_length(a_ids)) // ID.itemsize
+        texts = np.flatnonzero(lengths)
+        text_ends = a_ends[np.cumsum(lengths[texts]) - 1]
+        a_here, b_here = np.zeros((2, int(a_ends[-1]) + 1 if len(a) else 1), bool)
         a_here[a_ends], b_here[b_ends] = True, True
         links = np.flatnonzero(a_here | b_here)
         # A token overlaps another up to the next end of either.
         a_link = a[np.cumsum(a_here, dtype=np.int32)[links] - a_here[links]]
         b_link = b[np.cumsum(b_here, dtype=np.int32)[links] - b_here[links]]
-        return Aligned(np.array(known, np.int64)[kept], a, b, a_ends, b_ends, text_ends, a_here & b_here, links,
+        return Aligned(texts, a, b, a_ends, b_ends, text_ends, a_here & b_here, links,
                        a_link * len(self.b_bytes) + b_link)
 
     def group_texts(self, found: Aligned) -> list[str]:
@@ -158,6 +167,13 @@ class Aligner:
         return ["".join(names[x:y].tolist()).rstrip() for x, y in zip(edges[:-1], edges[1:], strict=True)]
 
 
+def id_bytes(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """The ids of each text, two bytes each, from all ids one after another."""
+    offsets = np.concatenate([[0], np.cumsum(counts * ID.itemsize)]).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(counts), [
+        None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(ids, ID))])
+
+
 @lru_cache(2)
 def aligner(byte_level_path: str, piece_path: str) -> Aligner:
     """The aligner of this worker process."""
@@ -178,16 +194,39 @@ def added(pairs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return pairs[first], np.add.reduceat(counts[order], first) if len(pairs) else counts
 
 
-def linked_pairs(texts: DataFrame, *paths: str) -> DataFrame:
-    """Linked id pairs with the number of texts that hold them, for parts of the corpus."""
+def encoded(docs: DataFrame, byte_level_path: str, piece_path: str, id_column: str = "doc_id",
+            text_column: str = "text") -> DataFrame:
+    """The ids that both tokenizers give each document: doc_id, a and b."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = aligner(byte_level_path, piece_path)
+        for batch in batches:
+            for first, end in text_chunks(batch.column(1)):
+                part = batch.slice(first, end - first)
+                yield pa.RecordBatch.from_arrays([part.column(0), *own.encode(part.column(1).to_pylist())],
+                                                 ["doc_id", "a", "b"])
+
+    return docs.select(F.col(id_column).cast("long"), text_column).mapInArrow(
+        run, "doc_id long, a binary, b binary")
+
+
+def aligned_chunks(batch: pa.RecordBatch, own: Aligner) -> Iterator[tuple[pa.RecordBatch, Aligned]]:
+    """Rows with their columns a and b aligned, a limited number of tokens at a time."""
+    sizes = np.asarray(pc.binary_length(batch.column("a")))
+    for first, end in row_chunks(sizes, CHUNK_TOKENS * ID.itemsize):
+        part = batch.slice(first, end - first)
+        yield part, own.align(part.column("a"), part.column("b"))
+
+
+def linked_pairs(ids: DataFrame, *paths: str) -> DataFrame:
+    """Linked id pairs with the number of documents that hold them, for parts of the corpus."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = aligner(*paths)
         held, counts = np.zeros((2, 0), np.int64)
         waiting: list[np.ndarray] = []
         for batch in batches:
-            for first, end in text_chunks(batch.column(0)):
-                found = own.align(batch.column(0).slice(first, end - first).to_pylist())
+            for _, found in aligned_chunks(batch, own):
                 text = np.repeat(np.arange(len(found.texts)), found.counts(found.links))
                 waiting.append(np.unique((text << 32) | found.pairs) & 0xFFFFFFFF)
                 if sum(map(len, waiting)) > HELD_PAIRS:
@@ -201,7 +240,7 @@ def linked_pairs(texts: DataFrame, *paths: str) -> DataFrame:
         held, counts = added(np.concatenate([held, new]), np.concatenate([counts, np.ones_like(new)]))
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts)], ["pair", "n"])
 
-    return texts.mapInArrow(run, "pair long, n long")
+    return ids.select("a", "b").mapInArrow(run, "pair long, n long")
 
 
 def hash_functions(pairs: DataFrame) -> DataFrame:
@@ -348,9 +387,9 @@ class PairCounts:
                           *(rows.column(i).to_numpy() for i in range(3)))
 
 
-def count_pairs(docs: DataFrame, byte_level_path: str, piece_path: str, text_column: str = "text") -> PairCounts:
-    """Count the documents in which tokens of each pair of ids overlap."""
-    seen = saved(linked_pairs(docs.select(text_column), byte_level_path, piece_path))
+def count_pairs(ids: DataFrame, byte_level_path: str, piece_path: str) -> PairCounts:
+    """Count the documents, as ``encoded``, in which tokens of each pair of ids overlap."""
+    seen = saved(linked_pairs(ids, byte_level_path, piece_path))
     pairs = saved(seen.select("pair").distinct())
     size = pairs.count()
     buckets = size // BUCKET_PAIRS + 1
@@ -384,34 +423,35 @@ def align(docs: DataFrame, byte_level_path: str, piece_path: str, id_column: str
     Counts come from ``counted``, or else from ``docs``. A null or empty text, or one that a
     tokenizer alters, has no tokens: zeros and empty ``groups``. Ids are unique and not null.
     """
-    counted = counted or count_pairs(docs, byte_level_path, piece_path, text_column)
+    ids = saved(encoded(docs, byte_level_path, piece_path, id_column, text_column))
+    counted = counted or count_pairs(ids, byte_level_path, piece_path)
     small = counted.size <= BROADCAST_PAIRS
     lookup = docs.sparkSession.sparkContext.broadcast(counted.lookup()) if small else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = aligner(byte_level_path, piece_path)
         for batch in batches:
-            for first, end in text_chunks(batch.column(1)):
-                found = own.align(batch.column(1).slice(first, end - first).to_pylist())
+            for part, found in aligned_chunks(batch, own):
+                rows = part.num_rows
                 per_text = found.counts(found.links)
                 begins = np.cumsum(per_text) - per_text
-                values = np.zeros((len(FIGURES), end - first), np.int64)
+                values = np.zeros((len(FIGURES), rows), np.int64)
                 values[:4, found.texts] = (found.counts(found.a_ends), found.counts(found.b_ends),
                                            found.counts(np.flatnonzero(found.both)), per_text)
                 if small and len(begins):
                     counts, best = lookup.value.find(found.pairs)
                     values[4:, found.texts] = np.add.reduceat(best, begins), np.add.reduceat(counts, begins)
-                groups = np.full(end - first, "", object)
+                groups = np.full(rows, "", object)
                 groups[found.texts] = own.group_texts(found)
-                links = np.zeros(end - first + 1, np.int64)
+                links = np.zeros(rows + 1, np.int64)
                 links[found.texts + 1] = per_text
-                pairs = pa.nulls(end - first, pa.list_(pa.int64())) if small else list_column(
+                pairs = pa.nulls(rows, pa.list_(pa.int64())) if small else list_column(
                     found.pairs, np.cumsum(links), pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, end - first), *map(pa.array, values),
+                    [part.column(0), *map(pa.array, values),
                      pa.array(groups, pa.string()), pairs], ["doc_id", *FIGURES, "groups", "pairs"])
 
-    rows = docs.select(F.col(id_column).cast("long"), text_column).mapInArrow(
+    rows = ids.mapInArrow(
         run, f"doc_id long, {', '.join(f'{x} long' for x in FIGURES)}, groups string, pairs array<long>")
     if small:
         return rows.drop("pairs")

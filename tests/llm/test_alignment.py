@@ -54,7 +54,7 @@ def test_alignment_equals_brute_force(spark, odd_texts, tokenizers_dir, monkeypa
     texts = [t if t is None or len(t) < 3000 else t[:1500] for t in odd_texts] + ["a ", " a", "x▁y", "\t\na  b", "<s> <unk>"]
     paths = f"{tokenizers_dir}/byte_bpe_50k.json", f"{tokenizers_dir}/piece_bpe_32k.model"
     docs = spark.createDataFrame([(i, t, "other") for i, t in enumerate(texts)], SCHEMA).repartition(3)
-    counted = alignment.count_pairs(docs, *paths)
+    counted = alignment.count_pairs(alignment.encoded(docs, *paths), *paths)
     counts, expected = brute_force(texts, *paths)
     assert {((r.a_id, r.b_id), r.n) for r in counted.counts.collect()} == set(counts.items())
     assert sorted(map(tuple, alignment.align(docs, *paths, counted=counted).collect())) == expected
