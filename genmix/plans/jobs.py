@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genmix.operators import approx, events, kpi, mix, profiles, quality, readings, series
+from genmix.operators import approx, comparison, coverage, events, kpi, mix, profiles, quality, readings, series
 from genmix.operators import generation as gen
 from genmix.plans import merge, refresh, runs
 from genmix.schema import GENERATION_COLUMNS, LOADED_REPORT_COLUMNS, RECORD_COLUMNS
@@ -251,6 +251,16 @@ def revision_changes(spark: SparkSession, root: str) -> DataFrame:
                                      tables.report_log(spark, root))
 
 
+def system_hourly_utc(spark: SparkSession, root: str) -> DataFrame:
+    return comparison.system_hourly_utc(tables.fuel_output(spark, root), tables.report_log(spark, root),
+                                        tables.grid_areas(spark, root))
+
+
+def generation_year_over_year(spark: SparkSession, root: str, start: Day = gen.DEFAULT_START,
+                              end: Day = gen.DEFAULT_END) -> DataFrame:
+    return comparison.year_over_year(tables.fuel_output(spark, root), tables.report_log(spark, root), start, end)
+
+
 # Signals.
 def nuclear_outage_days(spark: SparkSession, root: str) -> DataFrame:
     return events.nuclear_outage_days(_g(spark, root))
@@ -290,6 +300,16 @@ def landed_file_inventory(spark: SparkSession, root: str) -> DataFrame:
     return reports.file_inventory(_files(spark, root))
 
 
+def landed_load_preview(spark: SparkSession, root: str) -> DataFrame:
+    return coverage.load_preview(_files(spark, root), tables.fuel_output(spark, root),
+                                 tables.report_log(spark, root))
+
+
+def backfill_plan(spark: SparkSession, root: str) -> DataFrame:
+    return coverage.backfill_plan(tables.grid_areas(spark, root), tables.fuel_output(spark, root),
+                                  _files(spark, root))
+
+
 def load_landed_reports(spark: SparkSession, root: str) -> DataFrame:
     """Load every parsing landed file; return the loaded rows as written."""
     loaded = refresh.load_reports(_files(spark, root), run_dir(spark, "load_landed_reports"))

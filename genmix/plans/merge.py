@@ -49,7 +49,7 @@ def merge_step(target: DataFrame, batch_rows: DataFrame, log: DataFrame) -> Data
                              F.lit(None).cast("timestamp_ntz").alias("landed_at"))
     incoming = (batch_rows.join(report_order(log), "report_id")
                 .select(*READING_COLUMNS, F.lit(1).alias("step"), "landed_at"))
-    return latest_versions(existing.unionByName(incoming), order)
+    return latest_versions(existing.unionByName(incoming), order).select(*READING_COLUMNS)
 
 
 def merge_reports(rows: DataFrame, log: DataFrame, root: str,
