@@ -22,7 +22,7 @@ from genmix.schema import GENERATION_COLUMNS, LOADED_REPORT_COLUMNS, RECORD_COLU
 from genmix.session import run_dir
 from genmix.sources import reports, snapshots, store, tables
 from genmix.streaming import aggregates as live
-from genmix.streaming import ingest, sinks
+from genmix.streaming import ingest, revised, sinks
 from genmix.streaming import sources as stream_sources
 
 Day = dt.date | str
@@ -406,6 +406,13 @@ def stream_quality_alerts(spark: SparkSession, root: str) -> DataFrame:
     return live.quality_alerts(health)
 
 
+def stream_revised_daily_generation(spark: SparkSession, root: str) -> DataFrame:
+    target, checkpoint = _stream_dirs(spark, "stream_revised_daily_generation")
+    rows = stream_sources.table_stream(spark, root, "fuel_output")
+    revised.revised_daily_generation(rows, tables.report_log(spark, root), target, checkpoint).awaitTermination()
+    return revised.read_revised_totals(spark, target)
+
+
 # Learned profiles.
 def daily_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
     return profiles.daily_profile_clusters(_g(spark, root))

@@ -1,96 +1,97 @@
-"""Upserting reports into a keyed readings table, in landing order.
-
-The readings table holds one current set of rows per grain (area, day,
-hour, fuel name as published). Merging a report replaces every row of the
-grains it holds with its own distinct rows and adds new grains; nothing
-else is deleted. Reports are merged in landing order (landing time, then
-report id), and the ids already merged are stored with each version, so a
-rerun or restart merges only new reports.
-
-Merging a run of consecutive reports in one step gives the same table as
-merging them one at a time, because within the run the last report holding
-a grain wins; ``reports_per_merge`` bounds how many go into one step. Each
-step writes a new version of the table and marks it, so the table stays
-readable between merges.
+"""Merging reports into a keyed readings table, month by month.
+
+The table holds one current set of rows per grain (area, day, hour, fuel name as
+published): the distinct rows of the last landed report with that grain, with its
+landing time. What is merged later only replaces what landed earlier, so
+reports, or parts of them, can be merged in any order, together or again, with
+the same result.
+
+A version of the table is a list of months and the folder that holds each one.
+A merge rewrites the months it touches and takes over the folders of all others.
+The new list is written last, as one marker, so readers see the table before or
+after a merge. The ids of merged reports are stored with each merge, so a rerun
+or restart merges only new reports.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from genmix.operators.readings import latest_versions, report_order
 from genmix.schema import FUEL_OUTPUT, READING_COLUMNS
-from genmix.sources.snapshots import SnapshotStore
+from genmix.sources.snapshots import SnapshotStore, load_id
 
-READINGS = T.StructType([FUEL_OUTPUT[c] for c in READING_COLUMNS])
-MERGED = T.StructType([T.StructField("report_id", T.LongType()),
-                       T.StructField("landed_at", T.TimestampNTZType())])
+LANDED = T.StructField("landed_at", T.TimestampNTZType())
+READINGS = T.StructType([*(FUEL_OUTPUT[c] for c in READING_COLUMNS), LANDED])
+MERGED = T.StructType([T.StructField("report_id", T.LongType()), LANDED])
+NO_MONTH = "none"
 
 
-def _read_version(spark: SparkSession, snapshot: str | None) -> tuple[DataFrame, DataFrame]:
-    if snapshot is None:
-        return (spark.createDataFrame([], READINGS), spark.createDataFrame([], MERGED))
-    return (spark.read.schema(READINGS).parquet(f"{snapshot}/readings"),
-            spark.read.schema(MERGED).parquet(f"{snapshot}/merged"))
+def month_of(day: Column | str) -> Column:
+    """The part of the table that a day belongs to, such as 2026-01; readings without a day have their own."""
+    return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit(NO_MONTH)).alias("month")
 
 
-def merge_step(target: DataFrame, batch_rows: DataFrame, log: DataFrame) -> DataFrame:
-    """The readings after merging the reports in ``batch_rows`` into ``target``.
+def current_parts(store: SnapshotStore) -> dict[str, str]:
+    """The folder of every month in the current version."""
+    marker = store.current()
+    return marker.info["months"] if marker else {}
+
+
+def read_parts(spark: SparkSession, parts: list[str]) -> DataFrame:
+    if not parts:
+        return spark.createDataFrame([], READINGS)
+    return spark.read.schema(READINGS).parquet(*parts)
 
-    Existing rows are step 0 and incoming rows step 1; per grain the rows of
-    the largest (step, landing time, report) win. That is one aggregate keyed
-    by the grain over both tables: grains the batch holds take the batch's
-    last report, all other grains keep their rows.
+
+def stage_merge(store: SnapshotStore, incoming: DataFrame) -> tuple[str, dict[str, str], list[str]]:
+    """Write the months that ``incoming`` touches, merged with what they hold, to a new folder.
+
+    Returns the folder, the table's months after the merge and the touched ones.
+    The new version still has to be marked. Months are bounded by the calendar;
+    within one, rows are dealt to files of an even size.
     """
-    order = ["step", "landed_at", "report_id"]
-    existing = target.select(*READING_COLUMNS, F.lit(0).alias("step"),
-                             F.lit(None).cast("timestamp_ntz").alias("landed_at"))
-    incoming = (batch_rows.join(report_order(log), "report_id")
-                .select(*READING_COLUMNS, F.lit(1).alias("step"), "landed_at"))
-    return latest_versions(existing.unionByName(incoming), order).select(*READING_COLUMNS)
+    touched = sorted(r["month"] for r in incoming.select(month_of("day")).distinct().collect())
+    parts = current_parts(store)
+    old = read_parts(store.spark, [parts[m] for m in touched if m in parts])
+    path = store.new_snapshot_path("readings")
+    merged = latest_versions(old.unionByName(incoming.select(*READINGS.fieldNames())), ["landed_at", "report_id"])
+    (merged.select(*READINGS.fieldNames(), month_of("day")).hint("rebalance", "month")
+     .write.partitionBy("month").parquet(path))
+    return path, parts | {m: f"{path}/month={m}" for m in touched}, touched
 
 
 def merge_reports(rows: DataFrame, log: DataFrame, root: str,
                   reports_per_merge: int | None = None) -> str | None:
     """Merge every report of ``log`` not yet merged into the readings table below ``root``.
 
-    Returns the current version's folder (None when nothing was ever merged).
+    Reports are merged in landing order, all pending ones in one merge or
+    ``reports_per_merge`` at a time. Returns the folder that the last merge of
+    this call wrote, or None when there was nothing to merge.
     """
     spark = rows.sparkSession
     store = SnapshotStore(spark, root)
-    marker = store.current()
-    target, merged = _read_version(spark, marker.snapshot if marker else None)
-    pending = report_order(log).join(merged.select("report_id"), "report_id", "left_anti")
+    pending = report_order(log).join(store.read_loads("merged", MERGED), "report_id", "left_anti")
     if reports_per_merge is None:
         steps = [pending] if pending.limit(1).count() else []
     else:
-        ordered = [r["report_id"] for r in
-                   pending.orderBy("landed_at", "report_id").select("report_id").collect()]
-        steps = [spark.createDataFrame([(i,) for i in ordered[k:k + reports_per_merge]],
-                                       "report_id bigint")
+        ordered = [tuple(r) for r in pending.orderBy("landed_at", "report_id").select(*MERGED.names).collect()]
+        steps = [spark.createDataFrame(ordered[k:k + reports_per_merge], MERGED)
                  for k in range(0, len(ordered), reports_per_merge)]
-    current = marker.snapshot if marker else None
+    path = None
     for step in steps:
-        step_rows = rows.join(step.select("report_id"), "report_id", "left_semi")
-        new_target = merge_step(target, step_rows, log)
-        new_merged = merged.unionByName(
-            report_order(log).join(step.select("report_id"), "report_id", "left_semi")
-            .select("report_id", "landed_at"))
-        path = store.new_snapshot_path("readings")
-        new_target.write.parquet(f"{path}/readings")
-        new_merged.write.parquet(f"{path}/merged")
-        store.commit(path, {"kind": "readings"})
-        current = path
-        target, merged = _read_version(spark, path)
-    return current
+        path, months, _ = stage_merge(store, rows.join(F.broadcast(step) if reports_per_merge else step, "report_id"))
+        step.select(*MERGED.names).write.parquet(f"{store.root}/merged/load={load_id(path)}")
+        store.commit(path, {"months": months})
+    return path
 
 
 def read_readings(spark: SparkSession, root: str) -> DataFrame:
     """The current readings table below ``root`` (empty when nothing was merged)."""
-    marker = SnapshotStore(spark, root).current()
-    return _read_version(spark, marker.snapshot if marker else None)[0]
+    parts = current_parts(SnapshotStore(spark, root))
+    return read_parts(spark, list(parts.values())).select(*READING_COLUMNS)
 
 
 # DuckDB statement for the readings after merging every report: per grain, the

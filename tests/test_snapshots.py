@@ -12,7 +12,7 @@ from genmix.operators import readings
 from genmix.operators.generation import record_generation_table
 from genmix.operators.quality import ValidationError, validate
 from genmix.plans import jobs, merge, refresh
-from genmix.schema import GENERATION, GENERATION_COLUMNS, RECORD_COLUMNS
+from genmix.schema import FUEL_OUTPUT, GENERATION, GENERATION_COLUMNS, RECORD_COLUMNS, REPORT_LOG
 from genmix.sources import snapshots, tables
 
 
@@ -156,6 +156,23 @@ def test_merge_one_report_at_a_time_equals_current_readings(spark, data_dir):
         sorted(map(tuple, expected.collect()), key=repr)
 
 
+def test_merge_keeps_the_folders_of_other_months(spark):
+    import datetime as dt
+    root = _root(spark)
+    rows = [(1, 1, dt.date(2026, month, 3), 1, "GAS", month, 0) for month in (1, 2)]
+    rows += [(1, 1, None, 1, "GAS", 9, 0), (1, 2, dt.date(2026, 2, 3), 1, "GAS", 20, 0)]
+    log = [(i, 1, f"{i}.xml", dt.datetime(2026, 3, i), i) for i in (1, 2)]
+    rows, log = spark.createDataFrame(rows, FUEL_OUTPUT), spark.createDataFrame(log, REPORT_LOG)
+    merge.merge_reports(rows, log.where("report_id = 1"), root)
+    before = merge.current_parts(snapshots.SnapshotStore(spark, root))
+    assert sorted(before) == ["2026-01", "2026-02", "none"]
+    merge.merge_reports(rows, log, root)
+    after = merge.current_parts(snapshots.SnapshotStore(spark, root))
+    assert {month for month in after if after[month] != before[month]} == {"2026-02"}
+    assert sorted((r.output_mwh, r.report_id) for r in merge.read_readings(spark, root).collect()) == [
+        (1, 1), (9, 1), (20, 2)]
+
+
 def test_publish_snapshot_job_round_trip(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     got = jobs.publish_snapshot(spark, root)
