@@ -371,11 +371,12 @@ def stream_flatten_reports(spark: SparkSession, root: str) -> DataFrame:
     return ingest.read_appended(spark, target)[0]
 
 
-def refresh_on_arrival(spark: SparkSession, root: str) -> DataFrame:
-    target, checkpoint = _stream_dirs(spark, "refresh_on_arrival")
+def stream_refresh_rejections(spark: SparkSession, root: str) -> DataFrame:
+    """Judge every landed file as a load of its own; return the rejected ones."""
+    target, checkpoint = _stream_dirs(spark, "stream_refresh_rejections")
     ingest.refresh_on_arrival(stream_sources.table_stream(spark, root, "report_files"),
                               target, checkpoint).awaitTermination()
-    return refresh.current_generation(spark, target)
+    return ingest.read_rejects(spark, target).select("file_id", "landed_at", F.col("rule").alias("failed_rule"))
 
 
 def _published(spark: SparkSession, aggregate: DataFrame, name: str) -> DataFrame:
