@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,24 @@ from pyspark.sql import DataFrame
 CHUNK_BYTES = 1 << 20
 
 
+def frees_memory(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Let a task give back what it has freed when it ends.
+
+    Worker processes live on for later stages, and without this they keep the
+    memory of their largest task. Only the GNU C library needs it.
+    """
+    def task(batches: Iterator) -> Iterator:
+        try:
+            yield from run(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+            if trim:
+                trim(0)
+
+    return task
+
+
 def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges (first, end) of ``column`` with at most ``limit`` bytes, or one row."""
     return row_chunks(np.asarray(pc.binary_length(column).fill_null(0)), limit)

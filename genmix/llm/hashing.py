@@ -16,7 +16,7 @@ def powers(base: int, n: int) -> np.ndarray:
         steps = np.full(max(n, 1 << 16), base, np.uint64)
         steps[0] = 1
         known = np.multiply.accumulate(steps)
-        if n <= 1 << 23:
+        if n <= 1 << 21:
             _powers[base] = known
     return known[:n]
 

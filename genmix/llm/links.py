@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genmix.session import run_dir
@@ -53,7 +53,7 @@ def whole_groups(batches: list[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray]:
     return table, np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
 
 
-def in_blocks(df: DataFrame, key: str, row_id: str, size: str, most: int) -> DataFrame:
+def in_blocks(df: DataFrame, key: str, row_id: str, size: str | Column, most: int) -> DataFrame:
     """Deal rows to groups (``task_key``) in which all pairs of rows of one ``key`` meet.
 
     Groups whose ``size`` adds up to at most ``most`` stay whole. Larger ones

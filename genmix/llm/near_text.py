@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genmix.llm.arrow import text_bytes, text_chunks
+from genmix.llm.arrow import frees_memory, text_bytes, text_chunks
 from genmix.llm.hashing import mix, powers, prefix_sums, span_hashes
 from genmix.llm.links import (connected_components, grouped_links, in_blocks, key_runs, saved,
                               small_side)
@@ -27,6 +27,7 @@ TREES = 4
 BRANCHES = 2      # tokens selected at each node
 # Two sets with a similarity of 0.8 share fewer tokens than this with a chance of 5 in 100,000.
 SHARED_TOKENS = 15
+NODE_ROWS = 50_000  # rows of a node that go to one task; more are split
 SMALL_NODE = 64   # rows of a node that are compared at once
 DEPTH = 8         # levels after which a node's rows are compared whatever their number
 GROUP_SHINGLES = 4_000_000  # shingles that one task holds when sets are compared
@@ -90,7 +91,7 @@ def sketches(docs: DataFrame, id_column: str, text_column: str, width: int) -> D
                     ["doc_id", "n_shingles", "digest_1", "digest_2", "tokens"])
 
     return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column)).mapInArrow(
-        run, "doc_id long, n_shingles long, digest_1 long, digest_2 long, tokens binary")
+        frees_memory(run), "doc_id long, n_shingles long, digest_1 long, digest_2 long, tokens binary")
 
 
 def token_matrix(column: pa.Array) -> np.ndarray:
@@ -124,7 +125,7 @@ def tree_nodes(classes: DataFrame) -> DataFrame:
                             [pa.array(leaf.view(np.int64)), *batch.columns],
                             ["node", "doc_id", "tokens"])
 
-    return classes.select("doc_id", "tokens").mapInArrow(run, "node long, doc_id long, tokens binary")
+    return classes.select("doc_id", "tokens").mapInArrow(frees_memory(run), "node long, doc_id long, tokens binary")
 
 
 def node_links(node: np.ndarray, tokens: np.ndarray, depth: int = 2
@@ -172,8 +173,11 @@ def candidate_links(classes: DataFrame) -> DataFrame:
             ids = table.column(1).to_numpy()
             yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
 
-    return (tree_nodes(classes).repartition("node").sortWithinPartitions("node")
-            .mapInArrow(run, "a long, b long").distinct())
+    # A group of near copies follows the same branches; its rows are dealt in blocks that meet in pairs.
+    nodes = in_blocks(tree_nodes(classes), "node", "doc_id", F.lit(1), NODE_ROWS).select(
+        F.col("task_key").alias("node"), "doc_id", "tokens")
+    return (nodes.repartition("node").sortWithinPartitions("node")
+            .mapInArrow(frees_memory(run), "a long, b long").distinct())
 
 
 def set_links(sets: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -223,7 +227,7 @@ def confirmed_links(docs: DataFrame, candidates: DataFrame, id_column: str, text
 
     return (texts.join(small_side(members), "node").select("task_key", "node", "text")
             .repartition("task_key").sortWithinPartitions("task_key")
-            .mapInArrow(run, "a long, b long"))
+            .mapInArrow(frees_memory(run), "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",

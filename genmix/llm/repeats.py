@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genmix.llm.arrow import row_chunks, text_bytes, text_chunks
+from genmix.llm.arrow import frees_memory, row_chunks, text_bytes, text_chunks
 from genmix.llm.hashing import prefix_sums, span_hashes
 from genmix.llm.links import key_runs, saved
 
@@ -74,7 +74,7 @@ def slices(docs: DataFrame, length: int) -> DataFrame:
                      pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))],
                     ["doc_id", "start", "count", "anchor", "content"])
 
-    return docs.mapInArrow(run, "doc_id long, start long, count long, anchor long, content long")
+    return docs.mapInArrow(frees_memory(run), "doc_id long, start long, count long, anchor long, content long")
 
 
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
@@ -180,7 +180,7 @@ def sorted_repeats(texts: DataFrame, length: int) -> DataFrame:
                      pa.array(start[row[head]] + step[tail] + length)], ["doc_id", "start", "end"])
 
     return (texts.select("anchor", "doc_id", "start", "count", "bytes").repartition("anchor")
-            .sortWithinPartitions("anchor").mapInArrow(run, "doc_id long, start long, end long"))
+            .sortWithinPartitions("anchor").mapInArrow(frees_memory(run), "doc_id long, start long, end long"))
 
 
 def counted_repeats(texts: DataFrame, length: int) -> DataFrame:
@@ -199,7 +199,7 @@ def counted_repeats(texts: DataFrame, length: int) -> DataFrame:
                 ["string", "doc_id", "start"])
 
     strings = texts.select("doc_id", "start", "count", "bytes").mapInArrow(
-        run, "string long, doc_id long, start long")
+        frees_memory(run), "string long, doc_id long, start long")
     often = strings.groupBy("string").count().where("count > 1").select("string")
     return strings.join(often, "string", "left_semi").select(
         "doc_id", "start", (F.col("start") + length).alias("end"))
@@ -268,7 +268,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     kind = whole.schema["carried"].dataType.simpleString()
     return (whole.withColumn("text", F.col("text").cast("binary"))
             .join(spans, "doc_id", "left").select("doc_id", "text", "spans", "carried")
-            .mapInArrow(run, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, "
+            .mapInArrow(frees_memory(run), "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, "
                              f"kept binary, carried {kind}"))
 
 
