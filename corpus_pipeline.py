@@ -6,8 +6,10 @@ predecessor kept. All but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from genmix.llm import jobs, near_text, packing, repeats
 from genmix.llm.links import small_side, saved
@@ -30,6 +32,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     return docs.join(small_side(copies), "doc_id", "left_anti").select(docs.columns)
 
 
+@F.pandas_udf(T.StringType())
+def whole_characters(texts: pd.Series) -> pd.Series:
+    """UTF-8 bytes as text, without what is left of characters that were cut."""
+    return texts.map(lambda text: text.decode("utf-8", "ignore"), na_action="ignore")
+
+
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Remove passages that occur more than once; every document stays, if need be empty.
 
@@ -37,9 +45,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> Da
     """
     others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
     cut = repeats.remove_repeats(docs, length=REPEATED_BYTES, carry=others)
-    whole = F.make_valid_utf8(F.col("kept").cast("string"))
-    text = F.when(F.size("spans") > 0, F.replace(whole, F.lit("�"), F.lit(""))).otherwise(whole)
-    rest = cut.select("doc_id", text.alias("text"), "carried.*")
+    rest = cut.select("doc_id", whole_characters("kept").alias("text"), "carried.*")
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
     return rest.withColumn("n_chars", length).select(docs.columns)
 
