@@ -6,10 +6,8 @@ predecessor kept. All but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from genmix.llm import jobs, near_text, packing, repeats
 from genmix.llm.links import small_side, saved
@@ -32,10 +30,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     return docs.join(small_side(copies), "doc_id", "left_anti").select(docs.columns)
 
 
-@F.pandas_udf(T.StringType())
-def whole_characters(texts: pd.Series) -> pd.Series:
-    """UTF-8 bytes as text, without what is left of characters that were cut."""
-    return texts.map(lambda text: text.decode("utf-8", "ignore"), na_action="ignore")
+def whole_characters(kept: str) -> Column:
+    """UTF-8 bytes as text, without what is left of characters that were cut.
+
+    Spark marks such bytes with U+FFFD. Those that the text had itself stand
+    aside as U+FFFF meanwhile, which is no character.
+    """
+    own, aside = F.lit("\ufffd"), F.lit("\uffff")
+    marked = F.make_valid_utf8(F.replace(F.col(kept).cast("string"), own, aside))
+    return F.replace(F.replace(marked, own, F.lit("")), aside, own)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
