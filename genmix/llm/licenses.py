@@ -2,9 +2,9 @@
 
 Runs of a text's words are compared with licence templates by the Dice
 coefficient of their sets of word pairs: every line, every paragraph, the text
-itself, and every run of as many words as the template has. A run can only be
-similar enough if it holds one of the template's telling pairs, so runs without
-any are passed over, and so are whole texts.
+itself, and every run of as many words as the template has. Two bounds pass over
+what cannot be similar enough: a run and a template must have similar numbers of
+distinct pairs, and a text must hold one of the template's telling pairs.
 """
 
 from __future__ import annotations
@@ -128,6 +128,37 @@ def between(ends: Column, n_words: Column) -> Column:
                       lambda a, b: F.struct(a.alias("first"), b.alias("last")))
 
 
+def own_pairs(run: Column) -> Column:
+    """A run's word pairs, cut from those of its text (column ``pairs``)."""
+    return F.slice("pairs", run["first"] + 1, F.greatest(run["last"] - run["first"] - 1, F.lit(0)))
+
+
+def sized(run: Column) -> Column:
+    """A run with the number of its distinct word pairs."""
+    return F.struct(run["first"].alias("first"), run["last"].alias("last"),
+                    F.size(F.array_distinct(own_pairs(run))).alias("own"))
+
+
+def not_overlapping(runs: Column) -> Column:
+    """From runs in order of preference, those that overlap none taken before.
+
+    One byte for each word of the text marks the words that are taken, so a run
+    is checked in the time of its own length, however many others there are.
+    """
+    marks = lambda sign, n: F.repeat(F.lit(sign), n).cast("binary")
+    taken = lambda state, run: F.substring(state["words"], run["first"] + 1, run["last"] - run["first"])
+
+    def step(state: Column, run: Column) -> Column:
+        length = run["last"] - run["first"]
+        return F.when(taken(state, run) != marks("0", length), state).otherwise(F.struct(
+            F.overlay(state["words"], marks("1", length), run["first"] + 1, length).alias("words"),
+            F.concat(state["runs"], F.array(run)).alias("runs")))
+
+    n_words = F.array_max(F.transform(runs, lambda run: run["last"]))
+    none = F.struct(marks("0", n_words).alias("words"), F.slice(runs, 1, 0).alias("runs"))
+    return F.aggregate(runs, none, step, lambda state: state["runs"])
+
+
 def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
          dice: float = 0.8, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
     """Licences whose notices a text holds.
@@ -164,25 +195,26 @@ def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
            .withColumn("marks", marks)
            .withColumn("words", F.filter("tokens", lambda w: ~w.isin(LINE, PARAGRAPH)))
            .select("doc_id", "text", "words", word_pairs(F.col("words")).alias("pairs"),
-                   F.array_distinct(F.concat(
-                       between(F.col("marks.at"), n_words),
-                       between(F.transform(paragraphs, lambda x: x["at"]), n_words),
-                       F.array(F.struct(F.lit(0).alias("first"), n_words.alias("last"))))).alias("pieces")))
+                   F.concat(between(F.col("marks.at"), n_words),
+                            between(F.transform(paragraphs, lambda x: x["at"]), n_words),
+                            F.array(F.struct(F.lit(0).alias("first"), n_words.alias("last")))).alias("pieces"))
+           .withColumn("pieces", F.transform("pieces", sized)))
 
     places = F.filter(F.transform("pairs", lambda p, i: F.when(F.array_contains("telling", p), i)),
                       lambda i: i.isNotNull())
     latest = n_words - F.col("length")
     starts = F.array_distinct(F.flatten(F.transform("places", lambda p: F.filter(
         F.sequence(F.greatest(p - F.col("length") + 2, F.lit(0)), p), lambda s: s <= latest))))
-    pieces = F.filter("pieces", lambda r: F.exists(
-        "places", lambda p: (p >= r["first"]) & (p < r["last"] - 1)))
-    runs = F.array_union(pieces, F.transform(starts, lambda s: F.struct(
-        s.alias("first"), (s + F.col("length")).alias("last"))))
+    windows = F.transform(starts, lambda s: sized(F.struct(s.alias("first"), (s + F.col("length")).alias("last"))))
+
+    def near_size(run: Column) -> Column:
+        """Whether sets of these sizes can be similar enough: at best the smaller lies in the larger."""
+        size = F.size("template")
+        return 2 * F.least(run["own"], size) >= dice * (run["own"] + size) - 1e-9
 
     def compared(run: Column) -> Column:
-        own = F.array_distinct(F.slice("pairs", run["first"] + 1, run["last"] - run["first"] - 1))
-        return F.struct(run["first"].alias("first"), run["last"].alias("last"), F.size(own).alias("own"),
-                        F.size(F.array_intersect(own, "template")).alias("shared"))
+        return F.struct(run["first"].alias("first"), run["last"].alias("last"), run["own"].alias("own"),
+                        F.size(F.array_intersect(own_pairs(run), "template")).alias("shared"))
 
     def scored(run: Column) -> Column:
         value = 2 * run["shared"] / (run["own"] + F.size("template"))
@@ -192,15 +224,12 @@ def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
 
     # No filter on ``found`` here: it would be moved into the join and compute all runs there once more.
     near = (cut.join(F.broadcast(stated), F.arrays_overlap("pairs", "telling"))
-            .withColumn("places", places).withColumn("runs", F.transform(runs, compared))
+            .withColumn("places", places)
+            .withColumn("runs", F.transform(F.filter(F.concat("pieces", windows), near_size), compared))
             .select("doc_id", "text", F.transform(F.filter("runs", lambda r: 2 * r["shared"] >= dice * (
                 r["own"] + F.size("template")) - 1e-9), scored).alias("found")))
-    found = near.groupBy("doc_id", "text").agg(F.array_sort(F.array_distinct(F.flatten(
-        F.collect_list("found")))).alias("found"))
-    # Best first, each run is taken unless it overlaps one taken before.
-    taken = F.aggregate("found", F.slice("found", 1, 0), lambda kept, run: F.when(
-        F.exists(kept, lambda k: (k["first"] < run["last"]) & (run["first"] < k["last"])), kept)
-        .otherwise(F.concat(kept, F.array(run))))
-    return (found.select("doc_id", F.explode(taken).alias("run"))
+    # A run that was compared twice overlaps itself, so it is taken once.
+    found = near.groupBy("doc_id", "text").agg(F.array_sort(F.flatten(F.collect_list("found"))).alias("found"))
+    return (found.select("doc_id", F.explode(not_overlapping(F.col("found"))).alias("run"))
             .groupBy("doc_id", F.col("run.license").alias("license"))
             .agg(F.count_distinct("run.words").alias("n_notices"), F.max("run.dice").alias("best_dice")))

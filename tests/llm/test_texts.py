@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import math
 import re
+import time
 from collections import Counter
 from random import Random
 
@@ -99,6 +100,15 @@ def test_licence_notice_stated_many_times_in_one_paragraph(spark):
     assert [(r.doc_id, r.license) for r in rows] == [(0, "MIT")]
 
 
+def test_licence_scan_of_a_very_long_text_of_notices(spark):
+    notices = [n for _, n in licenses.TEMPLATES if "MIT License." in n or "may not use" in n]
+    text = "\n".join(notices * (1_000_000 // len("\n".join(notices))))
+    begin = time.monotonic()
+    rows = licenses.scan(table(spark, [text, None, notices[0]])).collect()
+    assert {(r.doc_id, r.license, r.n_notices) for r in rows} == {(0, "MIT", 2), (0, "Apache-2.0", 1), (2, "MIT", 1)}
+    assert time.monotonic() - begin < 120  # comparing notices with each other would take hours
+
+
 def test_licence_notices_within_other_text(spark):
     # Names and surrounding sentences are made up for the test.
     conditions = licenses.BSD_CONDITIONS.replace(". ", ".\n")
