@@ -142,21 +142,21 @@ def sized(run: Column) -> Column:
 def not_overlapping(runs: Column) -> Column:
     """From runs in order of preference, those that overlap none taken before.
 
-    One byte for each word of the text marks the words that are taken, so a run
-    is checked in the time of its own length, however many others there are.
+    A text is drawn with one byte a word, and taken runs are drawn into it as
+    ``<-->``. So a run is checked in the time of its own length, however many
+    others there are. Runs of the same words in the same place all stay.
     """
-    marks = lambda sign, n: F.repeat(F.lit(sign), n).cast("binary")
-    taken = lambda state, run: F.substring(state["words"], run["first"] + 1, run["last"] - run["first"])
+    length = lambda run: run["last"] - run["first"]
+    drawn = lambda words, run: F.substring(words, run["first"] + 1, length(run))
+    free = lambda n: F.repeat(F.lit("."), n).cast("binary")
+    taken = lambda n: F.concat(F.lit("<"), F.repeat(F.lit("-"), n - 2), F.lit(">")).cast("binary")
 
-    def step(state: Column, run: Column) -> Column:
-        length = run["last"] - run["first"]
-        return F.when(taken(state, run) != marks("0", length), state).otherwise(F.struct(
-            F.overlay(state["words"], marks("1", length), run["first"] + 1, length).alias("words"),
-            F.concat(state["runs"], F.array(run)).alias("runs")))
+    def step(words: Column, run: Column) -> Column:
+        return F.when(drawn(words, run) != free(length(run)), words).otherwise(
+            F.overlay(words, taken(length(run)), run["first"] + 1, length(run)))
 
-    n_words = F.array_max(F.transform(runs, lambda run: run["last"]))
-    none = F.struct(marks("0", n_words).alias("words"), F.slice(runs, 1, 0).alias("runs"))
-    return F.aggregate(runs, none, step, lambda state: state["runs"])
+    return F.aggregate(runs, free(F.array_max(F.transform(runs, lambda run: run["last"]))), step,
+                       lambda words: F.filter(runs, lambda run: drawn(words, run) == taken(length(run))))
 
 
 def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -228,8 +228,8 @@ def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
             .withColumn("runs", F.transform(F.filter(F.concat("pieces", windows), near_size), compared))
             .select("doc_id", "text", F.transform(F.filter("runs", lambda r: 2 * r["shared"] >= dice * (
                 r["own"] + F.size("template")) - 1e-9), scored).alias("found")))
-    # A run that was compared twice overlaps itself, so it is taken once.
     found = near.groupBy("doc_id", "text").agg(F.array_sort(F.flatten(F.collect_list("found"))).alias("found"))
-    return (found.select("doc_id", F.explode(not_overlapping(F.col("found"))).alias("run"))
-            .groupBy("doc_id", F.col("run.license").alias("license"))
+    taken = (found.select("doc_id", "text", F.explode(not_overlapping(F.col("found"))).alias("run"))
+             .groupBy("doc_id", "text", "run.first", "run.last").agg(F.min("run").alias("run")))
+    return (taken.groupBy("doc_id", F.col("run.license").alias("license"))
             .agg(F.count_distinct("run.words").alias("n_notices"), F.max("run.dice").alias("best_dice")))
