@@ -5,10 +5,12 @@ several independent trees: at each node a few minwise tokens are selected, and
 a document follows a branch for each, named by its value there. Documents that
 share much of their sets meet in some small node, where they are compared
 exhaustively by their sketches. What meets that way is confirmed on full sets.
+The number of trees follows from the similarity asked for and a target recall.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,10 +25,8 @@ from genmix.llm.links import (connected_components, grouped_links, in_blocks, ke
 from genmix.llm.words import lower_bytes, word_spans
 
 TOKENS = 32       # minwise tokens of a sketch, 16 bits each
-TREES = 4
+RECALL = 0.9999   # share of the pairs at the least similarity that the search has to find
 BRANCHES = 2      # tokens selected at each node
-# Two sets with a similarity of 0.8 share fewer tokens than this with a chance of 5 in 100,000.
-SHARED_TOKENS = 15
 NODE_ROWS = 50_000  # rows of a node that go to one task; more are split
 SMALL_NODE = 64   # rows of a node that are compared at once
 DEPTH = 8         # levels after which a node's rows are compared whatever their number
@@ -34,6 +34,29 @@ GROUP_SHINGLES = 4_000_000  # shingles that one task holds when sets are compare
 _SEEDS = mix(np.arange(1, 2 * TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
+def tokens_shared(similarity: float, recall: float = RECALL) -> int:
+    """The number of tokens that nearly all pairs this similar share: a tenth of what may be missed is missed here."""
+    missed, shared = 0.0, 0
+    while shared < TOKENS:
+        missed += math.comb(TOKENS, shared) * similarity ** shared * (1 - similarity) ** (TOKENS - shared)
+        if missed > (1 - recall) / 10:
+            break
+        shared += 1
+    return shared
+
+
+def trees_needed(similarity: float, recall: float = RECALL) -> int:
+    """Independent trees in which pairs this similar meet at least once with a chance of ``recall``.
+
+    Two documents that are in a node meet below it unless they part, or don't
+    meet further down, on each of the branches selected there.
+    """
+    meet = 1.0
+    for _ in range(DEPTH):
+        meet = 1 - (1 - similarity * meet) ** BRANCHES
+    return 1 if meet >= recall else math.ceil(math.log(1 - recall) / math.log(1 - meet))
+
+
 def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each text, text after text, and n + 1 offsets.
 
@@ -111,13 +134,13 @@ def branches(node: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return np.stack(children, 1)
 
 
-def tree_nodes(classes: DataFrame) -> DataFrame:
+def tree_nodes(classes: DataFrame, trees: int) -> DataFrame:
     """The second-level nodes of all trees: node, doc_id and tokens, one row for each path."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens = token_matrix(batch.column(1))
-            for tree in range(TREES):
+            for tree in range(trees):
                 node = np.full(batch.num_rows, mix(np.array([tree + 1], np.uint64))[0])
                 for child in branches(node, tokens).T:
                     for leaf in branches(child, tokens).T:
@@ -128,9 +151,9 @@ def tree_nodes(classes: DataFrame) -> DataFrame:
     return classes.select("doc_id", "tokens").mapInArrow(frees_memory(run), "node long, doc_id long, tokens binary")
 
 
-def node_links(node: np.ndarray, tokens: np.ndarray, depth: int = 2
+def node_links(node: np.ndarray, tokens: np.ndarray, shared: int, depth: int = 2
                ) -> tuple[np.ndarray, np.ndarray]:
-    """Links between rows sorted by node that share enough tokens."""
+    """Links between rows sorted by node that share at least ``shared`` tokens."""
     begins = np.concatenate([[0], np.flatnonzero(node[1:] != node[:-1]) + 1, [len(node)]])
     size = np.diff(begins)
     a, b = [], []
@@ -141,7 +164,7 @@ def node_links(node: np.ndarray, tokens: np.ndarray, depth: int = 2
         at = at[node[at + step] == node[at]]
         if not len(at):
             break
-        near = (tokens[at] == tokens[at + step]).sum(1) >= SHARED_TOKENS
+        near = (tokens[at] == tokens[at + step]).sum(1) >= shared
         a.append(at[near])
         b.append(at[near] + step)
     for k in np.flatnonzero(size > SMALL_NODE):
@@ -151,30 +174,31 @@ def node_links(node: np.ndarray, tokens: np.ndarray, depth: int = 2
         if depth >= DEPTH or largest > 0.7 * len(rows):  # alike rows, which no branch parts
             own = tokens[rows]
             x, y = grouped_links(len(rows), lambda i, left, own=own:
-                                 (own[left] == own[i]).sum(1) >= SHARED_TOKENS)
+                                 (own[left] == own[i]).sum(1) >= shared)
             a.append(rows[x])
             b.append(rows[y])
             continue
         for child in children.T:
             order = np.argsort(child, kind="stable")
-            x, y = node_links(child[order], tokens[rows[order]], depth + 1)
+            x, y = node_links(child[order], tokens[rows[order]], shared, depth + 1)
             a.append(rows[order[x]])
             b.append(rows[order[y]])
     return (np.concatenate(a), np.concatenate(b)) if a else (at[:0], at[:0])
 
 
-def candidate_links(classes: DataFrame) -> DataFrame:
+def candidate_links(classes: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) that connect all documents which met in a node and look alike."""
+    shared = tokens_shared(similarity)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, _ in key_runs(batches):
             node = table.column(0).to_numpy().view(np.uint64)
-            a, b = node_links(node, token_matrix(table.column(2)))
+            a, b = node_links(node, token_matrix(table.column(2)), shared)
             ids = table.column(1).to_numpy()
             yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
 
     # A group of near copies follows the same branches; its rows are dealt in blocks that meet in pairs.
-    nodes = in_blocks(tree_nodes(classes), "node", "doc_id", F.lit(1), NODE_ROWS).select(
+    nodes = in_blocks(tree_nodes(classes, trees_needed(similarity)), "node", "doc_id", F.lit(1), NODE_ROWS).select(
         F.col("task_key").alias("node"), "doc_id", "tokens")
     return (nodes.repartition("node").sortWithinPartitions("node")
             .mapInArrow(frees_memory(run), "a long, b long").distinct())
@@ -246,7 +270,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     digest = ["digest_1", "digest_2"]
     classes = saved(sketched.where("n_shingles > 0").groupBy(*digest).agg(
         F.min(F.struct("doc_id", "n_shingles", "tokens")).alias("c")).select(*digest, "c.*"))
-    groups = connected_components(candidate_links(classes))
+    groups = connected_components(candidate_links(classes, percent / 100))
     candidates = groups.join(classes.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
     found = connected_components(confirmed_links(docs, candidates, id_column, text_column,
                                                  width, percent))

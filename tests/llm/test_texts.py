@@ -9,6 +9,7 @@ import time
 from collections import Counter
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
@@ -87,6 +88,26 @@ def test_near_duplicates_match_brute_force(spark, odd_texts):
     assert [r.n_shingles for r in lower] == [len(s) for s in sets]
 
 
+def test_trees_reach_the_target_recall():
+    def nodes(tokens, tree, levels=3):
+        found = np.full((len(tokens), 1), near_text.mix(np.array([tree], np.uint64))[0])
+        for _ in range(levels):
+            found = np.concatenate([near_text.branches(node, tokens) for node in found.T], axis=1)
+        return found
+
+    draw = np.random.default_rng(3)
+    for similarity in (0.6, 0.8, 0.95):
+        one, new = draw.integers(0, 1 << 16, (2, 20_000, near_text.TOKENS), dtype=np.uint16)
+        other = np.where(draw.random(one.shape) < similarity, one, new)
+        met = np.zeros(len(one), bool)
+        for tree in range(near_text.trees_needed(similarity)):
+            met |= (nodes(one, tree)[:, :, None] == nodes(other, tree)[:, None]).any((1, 2))
+        alike = (one == other).sum(1) >= near_text.tokens_shared(similarity)
+        assert (met & alike).mean() > 0.999
+    assert near_text.trees_needed(0.6) > near_text.trees_needed(0.8) > near_text.trees_needed(0.95)
+    assert near_text.trees_needed(1.0) == 1
+
+
 def test_licence_notices(spark):
     texts = ["some prose\nReleased under the MIT license\nmore", "This is about licences.", None, "",
              "Licensed under CC BY-NC 4.0."]
