@@ -13,6 +13,21 @@ from pyspark.sql import DataFrame
 # Texts are worked on in chunks of about this many bytes, so a task's memory
 # follows the chunk (or one very long text), not the record batch.
 CHUNK_BYTES = 1 << 20
+# Largest record batch that Spark sends to a worker, but for a single longer row.
+BATCH_BYTES = 8 << 20
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bounded_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, in a session that sends texts to workers in batches of few bytes.
+
+    By default a batch may take so much that the copies on both sides fill an
+    executor. A limit that the session already states is kept.
+    """
+    conf = docs.sparkSession.conf
+    if BATCH_LIMIT not in conf.getAll:
+        conf.set(BATCH_LIMIT, str(BATCH_BYTES))
+    return docs
 
 
 def frees_memory(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genmix.llm.arrow import frees_memory, text_bytes, text_chunks
+from genmix.llm.arrow import bounded_batches, frees_memory, text_bytes, text_chunks
 from genmix.llm.hashing import mix, powers, prefix_sums, span_hashes
 from genmix.llm.links import (connected_components, grouped_links, in_blocks, key_runs, saved,
                               small_side)
@@ -266,7 +266,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     null; other columns are ignored. Equal sets are combined first, so a group
     of copies takes part once.
     """
-    sketched = saved(sketches(docs, id_column, text_column, width))
+    sketched = saved(sketches(bounded_batches(docs), id_column, text_column, width))
     digest = ["digest_1", "digest_2"]
     classes = saved(sketched.where("n_shingles > 0").groupBy(*digest).agg(
         F.min(F.struct("doc_id", "n_shingles", "tokens")).alias("c")).select(*digest, "c.*"))

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genmix.llm.arrow import frees_memory, text_chunks
+from genmix.llm.arrow import bounded_batches, frees_memory, text_chunks
 from genmix.llm.wordtable import word_table
 
 SEQUENCE_TOKENS = 1024
@@ -143,7 +143,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_i
         if group:
             yield packed_rows(group, sequence_tokens, next_sequence)[0]
 
-    return docs.select(F.col(id_column).alias("doc_id"), F.col(text_column)).mapInArrow(
+    return bounded_batches(docs).select(F.col(id_column).alias("doc_id"), F.col(text_column)).mapInArrow(
         frees_memory(run), f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, "
         "sequence_id long, offset long")
 

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genmix.llm.arrow import frees_memory, row_chunks, text_bytes, text_chunks
+from genmix.llm.arrow import bounded_batches, frees_memory, row_chunks, text_bytes, text_chunks
 from genmix.llm.hashing import prefix_sums, span_hashes
 from genmix.llm.links import key_runs, saved
 
@@ -238,9 +238,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     in ``carry``). A null or short text has no spans. Ids are integers, unique
     and not null.
     """
-    whole = docs.select(F.col(id_column).cast("long").alias("doc_id"),
-                        F.coalesce(text_column, F.lit("")).alias("text"),
-                        (F.struct(*carry) if carry else F.lit(None).cast("int")).alias("carried"))
+    whole = bounded_batches(docs).select(
+        F.col(id_column).cast("long").alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"),
+        (F.struct(*carry) if carry else F.lit(None).cast("int")).alias("carried"))
     docs = whole.drop("carried")
     spans = saved(repeated_spans(docs, length).groupBy("doc_id").agg(
         F.collect_set(F.struct("start", "end")).alias("spans")))

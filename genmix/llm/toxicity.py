@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genmix.llm.arrow import frees_memory, schema_with, text_bytes, text_chunks, with_column
+from genmix.llm.arrow import bounded_batches, frees_memory, schema_with, text_bytes, text_chunks, with_column
 from genmix.llm.hashing import prefix_sums, span_hashes
 from genmix.llm.words import lower_bytes, word_spans
 
@@ -208,4 +208,4 @@ def score(df: DataFrame, model: Model, text_column: str = "text",
                 part = batch.slice(first, end - first)
                 yield with_column(part, score_column, pa.array(own.scores(part.column(at))))
 
-    return df.mapInArrow(frees_memory(run), schema_with(df, score_column, "double"))
+    return bounded_batches(df).mapInArrow(frees_memory(run), schema_with(df, score_column, "double"))
