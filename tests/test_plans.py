@@ -7,7 +7,8 @@ import pytest
 from genmix.operators import generation as gen
 from genmix.operators import kpi, mix, series
 from genmix.plans import jobs
-from genmix.sources import tables
+from genmix.sources import reports, tables
+from genmix.streaming.sources import table_stream
 
 
 def _plan(df) -> str:
@@ -73,3 +74,20 @@ def test_ramp_rates_scans_once(g):
     final = _final_plan(series.ramp_rates(g))
     assert final.count("FileScan parquet") == 1
     assert "Window" in final
+
+
+@pytest.mark.parametrize("read", ["table", "stream"])
+def test_whole_documents_are_scanned_one_part_at_a_time(spark, tmp_path, read):
+    root, plans = str(tmp_path), []
+    # Made-up files, one part each.
+    files = spark.range(4).selectExpr("id AS file_id", "1L AS area_id", "'a.xml' AS path",
+                                      "TIMESTAMP_NTZ '2026-01-01' AS landed_at", "'<a/>' AS body")
+    files.repartition(4, "file_id").write.option("maxRecordsPerFile", 1).parquet(f"{root}/report_files.parquet")
+    if read == "table":
+        plans.append(_plan(reports.parse_reports(tables.report_files(spark, root))))
+    else:
+        (table_stream(spark, root, "report_files").writeStream.trigger(availableNow=True)
+         .option("checkpointLocation", f"{root}/checkpoint")
+         .foreachBatch(lambda batch, _: plans.append(_plan(reports.parse_reports(tables.read_in_turn(batch)))))
+         .start().awaitTermination())
+    assert all("Coalesce 1" in p and p.index("Exchange") < p.index("Coalesce 1") for p in plans) and plans
