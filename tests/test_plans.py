@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from genmix.operators import generation as gen
@@ -76,6 +78,12 @@ def test_ramp_rates_scans_once(g):
     assert "Window" in final
 
 
+@pytest.mark.parametrize("job", [jobs.current_readings, jobs.revision_changes])
+def test_readings_are_shuffled_once_by_area_and_day(spark, data_dir, job):
+    exchanges = re.findall(r"Exchange hashpartitioning\((.*?)\)", _plan(job(spark, f"{data_dir}/sf0.001")))
+    assert [re.sub(r"#\d+L?", "", e).split(", ")[:-1] for e in exchanges] == [["area_id", "day"]]
+
+
 @pytest.mark.parametrize("read", ["table", "stream"])
 def test_whole_documents_are_scanned_one_part_at_a_time(spark, tmp_path, read):
     root, plans = str(tmp_path), []
