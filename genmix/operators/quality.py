@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from genmix.functions.fuel import KNOWN_FUELS, normalize_fuel_name
 from genmix.operators.generation import GENERATION_SQL
+from genmix.operators.readings import by_area_day
 from genmix.schema import FUEL_OUTPUT_COLUMNS, GRAIN
 
 # The load rules, in the order a load is checked.
@@ -189,11 +190,11 @@ def duplicate_grain_report(rows: DataFrame) -> DataFrame:
     """Grains (area, day, hour, fuel) seen more than once and how their rows differ.
 
     One aggregate keyed by the grain counts its rows and collects its
-    distinct (report, output, quality) rows; copies are merged map-side, so
-    the collected set holds one entry per distinct row, never its copies.
+    distinct (report, output, quality) rows, so the collected set holds one
+    entry per distinct row, never its copies.
     """
     distinct_rows = F.collect_set(F.struct("report_id", "output_mwh", "output_quality"))
-    per_grain = rows.groupBy(*GRAIN).agg(
+    per_grain = by_area_day(rows).groupBy(*GRAIN).agg(
         F.count(F.lit(1)).alias("n_rows"), distinct_rows.alias("distinct_rows"),
         F.min("output_mwh").alias("min_output"), F.max("output_mwh").alias("max_output"))
     d = F.col("distinct_rows")
@@ -208,8 +209,8 @@ def duplicate_grain_report(rows: DataFrame) -> DataFrame:
 
 
 def dedupe_exact_rows(rows: DataFrame) -> DataFrame:
-    """Each distinct row once (NULL equal to NULL); combined map-side before the shuffle."""
-    return rows.dropDuplicates()
+    """Each distinct row once (NULL equal to NULL)."""
+    return by_area_day(rows).dropDuplicates()
 
 
 def report_summary(rows: DataFrame, log: DataFrame) -> DataFrame:
