@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from genmix.operators.readings import latest_versions, report_order
+from genmix.operators.joins import join_aggregate
+from genmix.operators.readings import by_day_range, latest_versions, report_order
 from genmix.schema import FUEL_OUTPUT, READING_COLUMNS
 from genmix.sources.snapshots import SnapshotStore, load_id
 
@@ -50,16 +51,16 @@ def stage_merge(store: SnapshotStore, incoming: DataFrame) -> tuple[str, dict[st
     """Write the months that ``incoming`` touches, merged with what they hold, to a new folder.
 
     Returns the folder, the table's months after the merge and the touched ones.
-    The new version still has to be marked. Months are bounded by the calendar;
-    within one, rows are dealt to files of an even size.
+    The new version still has to be marked. Months are bounded by the calendar, and
+    each task writes a few days in a row, so the rows are shuffled only once.
     """
     touched = sorted(r["month"] for r in incoming.select(month_of("day")).distinct().collect())
     parts = current_parts(store)
     old = read_parts(store.spark, [parts[m] for m in touched if m in parts])
     path = store.new_snapshot_path("readings")
-    merged = latest_versions(old.unionByName(incoming.select(*READINGS.fieldNames())), ["landed_at", "report_id"])
-    (merged.select(*READINGS.fieldNames(), month_of("day")).hint("rebalance", "month")
-     .write.partitionBy("month").parquet(path))
+    merged = latest_versions(old.unionByName(incoming.select(*READINGS.fieldNames())), ["landed_at", "report_id"],
+                             deal=by_day_range)
+    merged.select(*READINGS.fieldNames(), month_of("day")).write.partitionBy("month").parquet(path)
     return path, parts | {m: f"{path}/month={m}" for m in touched}, touched
 
 
@@ -82,7 +83,7 @@ def merge_reports(rows: DataFrame, log: DataFrame, root: str,
                  for k in range(0, len(ordered), reports_per_merge)]
     path = None
     for step in steps:
-        path, months, _ = stage_merge(store, rows.join(F.broadcast(step) if reports_per_merge else step, "report_id"))
+        path, months, _ = stage_merge(store, join_aggregate(rows, step, ["report_id"]))
         step.select(*MERGED.names).write.parquet(f"{store.root}/merged/load={load_id(path)}")
         store.commit(path, {"months": months})
     return path
