@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from genmix.functions.fuel import FUEL_CLASS_SQL
 from genmix.functions.time import HOUR_START_SQL
 from genmix.operators.generation import with_generation_columns
-from genmix.operators.readings import CURRENT_READINGS_SQL, report_order
+from genmix.operators.readings import CURRENT_READINGS_SQL, with_landing
 from genmix.plans.merge import current_parts, month_of, read_parts, stage_merge
 from genmix.sources.snapshots import SnapshotStore, load_id
 from genmix.streaming.sinks import batch_key, start
@@ -41,7 +41,7 @@ def revised_daily_generation(rows: DataFrame, log: DataFrame, root: str, checkpo
         key = batch_key(checkpoint, batch_id)
         if store.committed(key):
             return
-        path, months, touched = stage_merge(store, batch.join(report_order(log), "report_id"))
+        path, months, touched = stage_merge(store, with_landing(batch, log))
         readings = with_generation_columns(read_parts(batch.sparkSession, [months[m] for m in touched]))
         (readings.groupBy(month_of("day"), "area_id", F.to_date("timestamp").alias("date"), "generation_type")
          .agg(F.sum("output_mwh").alias("total_generation"), F.count("*").alias("n_readings"))
