@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from genmix.functions.fuel import FUEL_CLASS_SQL
 from genmix.functions.numeric import ratio_half_up
-from genmix.functions.time import HOUR_START_SQL
+from genmix.functions.time import HOUR_START_SQL, hour_start
 from genmix.operators.generation import DEFAULT_END, DEFAULT_START, check_range, with_generation_columns
-from genmix.operators.readings import CURRENT_READINGS_SQL, current_readings
+from genmix.operators.joins import join_aggregate
+from genmix.operators.readings import CURRENT_READINGS_SQL, latest_versions, with_landing
 
 # Hours count as standard time all year; these are the offsets of this day.
 STANDARD_TIME_ON = dt.datetime(2024, 1, 1)
@@ -30,20 +31,31 @@ def standard_offsets(areas: DataFrame) -> DataFrame:
     return areas.join(F.broadcast(zones), "time_zone", "left").select("area_id", "utc_offset")
 
 
+def dated_readings(rows: DataFrame, log: DataFrame) -> DataFrame:
+    """Current readings with class, hour start and its ``date``.
+
+    They are dealt to tasks by area and that date, so what is added up per area
+    and hour start needs no further shuffle.
+    """
+    keyed = with_landing(rows, log).withColumn("date", F.to_date(hour_start(F.col("day"), F.col("hour"))))
+    return with_generation_columns(latest_versions(keyed, ["landed_at", "report_id"], day="date"))
+
+
 def system_hourly_utc(rows: DataFrame, log: DataFrame, areas: DataFrame) -> DataFrame:
     """Output per class of all areas at the same UTC hour, from current readings.
 
     Readings without a day, or of an area without a known time zone, add up
     under a NULL hour, so all rows together hold the output of every reading.
-    Areas are summed one by one first, which leaves a row per area and hour to count.
+    Areas are summed one by one first. That leaves one row per area at an hour, so
+    only the areas under a NULL hour have to be told apart to count them.
     """
-    g = with_generation_columns(current_readings(rows, log))
-    by_area = g.groupBy("area_id", "timestamp", "generation_type").agg(F.sum("output_mwh").alias("output"))
+    by_area = dated_readings(rows, log).groupBy("area_id", "date", "timestamp", "generation_type").agg(
+        F.sum("output_mwh").alias("output"))
     hour = F.timestamp_add("SECOND", -F.col("utc_offset"), F.col("timestamp"))
-    by_area = (by_area.join(standard_offsets(areas), "area_id", "left")
-               .groupBy("area_id", hour.alias("hour_utc"), "generation_type").agg(F.sum("output").alias("output")))
-    return by_area.groupBy("hour_utc", "generation_type").agg(
-        F.sum("output").alias("total_output"), F.count("*").alias("n_areas"))
+    by_hour = join_aggregate(by_area, standard_offsets(areas), ["area_id"], "left").withColumn("hour_utc", hour)
+    return by_hour.groupBy("hour_utc", "generation_type").agg(
+        F.sum("output").alias("total_output"),
+        (F.count("hour_utc") + F.count_distinct(F.when(F.col("hour_utc").isNull(), F.col("area_id")))).alias("n_areas"))
 
 
 def year_earlier(day: dt.date) -> dt.date:
@@ -67,9 +79,9 @@ def year_over_year(rows: DataFrame, log: DataFrame, start: dt.date | str = DEFAU
     earlier = year_earlier(start), year_earlier(end)
     near = (within("day", start - day, end + day) | within("day", earlier[0] - day, earlier[1] + day)
             | (F.col("hour") < 0) | (F.col("hour") > 25))
-    g = with_generation_columns(current_readings(rows.where(near), log)).withColumn("date", F.to_date("timestamp"))
+    g = dated_readings(rows.where(near), log)
     hours = (g.withColumns({"now": within("date", start, end), "before": within("date", *earlier)})
-             .where("now OR before").groupBy("area_id", "generation_type", "timestamp", "now", "before")
+             .where("now OR before").groupBy("area_id", "date", "generation_type", "timestamp", "now", "before")
              .agg(F.sum("output_mwh").alias("output")))
     total = hours.groupBy("area_id", "generation_type").agg(
         F.sum(F.when(F.col("now"), F.col("output"))).alias("generation"),
