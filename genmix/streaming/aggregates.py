@@ -3,19 +3,20 @@
 Each takes a streaming DataFrame of fuel rows and returns the streaming
 aggregate; ``sinks.publish_each_batch`` keeps it published. No watermark is
 set: late rows of any age must still count, so every group stays in the
-state store. The state holds one row per group (area, hour and class at
-most), which is bounded by the calendar, not by the number of rows.
+state store. Hourly totals have too many groups for that: ``sinks.store_each_batch``
+stores them batch by batch, and ``read_hourly_totals`` adds them up.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from genmix.functions.fuel import NUCLEAR, RENEWABLE
 from genmix.operators.generation import GENERATION_SQL, with_generation_columns
 from genmix.operators.kpi import class_sum
+from genmix.sources.snapshots import SnapshotStore
 
 
 def hourly_by_area_type(rows: DataFrame) -> DataFrame:
@@ -25,6 +26,19 @@ def hourly_by_area_type(rows: DataFrame) -> DataFrame:
         F.sum("output_mwh").alias("total_output"), F.count(F.lit(1)).alias("n_rows"))
 
 
+HOURLY_TOTALS = T.StructType([
+    T.StructField("area_id", T.LongType()), T.StructField("timestamp", T.TimestampNTZType()),
+    T.StructField("generation_type", T.StringType()), T.StructField("total_output", T.LongType()),
+    T.StructField("n_rows", T.LongType())])
+
+
+def read_hourly_totals(spark: SparkSession, root: str) -> DataFrame:
+    """The totals of all ``hourly_by_area_type`` parts that ``sinks.store_each_batch`` stored below ``root``."""
+    parts = SnapshotStore(spark, root).read_loads("data", HOURLY_TOTALS)
+    return parts.groupBy("area_id", "timestamp", "generation_type").agg(
+        F.sum("total_output").alias("total_output"), F.sum("n_rows").alias("n_rows"))
+
+
 def daily_generation(rows: DataFrame) -> DataFrame:
     """Per hour-start date: nuclear and renewable conditional sums."""
     g = with_generation_columns(rows)
