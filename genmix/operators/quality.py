@@ -137,16 +137,19 @@ def with_reasons(rows: DataFrame) -> DataFrame:
     """Every fuel row with ``reason``: its first failing check, or NULL when clean.
 
     Beyond the row checks, every copy of an identical row except one is an
-    'exact_repeat'. Identical rows are counted (combined map-side) and written
-    out again from their count, in lots of ``COPIES_PER_LOT`` that spread over
-    all partitions, so no task holds or writes a large group of copies alone.
+    'exact_repeat'. Identical rows are counted where an area's day is and written
+    out again from their count. Groups of more than ``COPIES_PER_LOT`` copies are
+    dealt out in lots, so no task writes a large group alone.
     """
     cols = list(rows.columns)
-    counted = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    lots = (counted.withColumn("_from", F.explode(F.sequence(F.lit(1), F.col("_n"), F.lit(COPIES_PER_LOT))))
+    counted = by_area_day(rows).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    is_large = F.col("_n") > COPIES_PER_LOT
+    few = counted.where(~is_large).select(*cols, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy"))
+    lots = (counted.where(is_large)
+            .withColumn("_from", F.explode(F.sequence(F.lit(1), F.col("_n"), F.lit(COPIES_PER_LOT))))
             .repartition(*cols, "_from"))
     last = F.least(F.col("_n"), F.col("_from") + (COPIES_PER_LOT - 1))
-    copies = lots.withColumn("_copy", F.explode(F.sequence("_from", last)))
+    copies = few.unionByName(lots.select(*cols, F.explode(F.sequence("_from", last)).alias("_copy")))
     reason = F.coalesce(row_check(rows), F.when(F.col("_copy") > 1, F.lit("exact_repeat")))
     return copies.select(*cols, reason.alias("reason"))
 

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from genmix.operators import generation as gen
-from genmix.operators import kpi, mix, series
+from genmix.operators import kpi, mix, profiles, quality, readings, series
 from genmix.plans import jobs
 from genmix.sources import reports, tables
 from genmix.streaming.sources import table_stream
@@ -84,6 +84,43 @@ def test_readings_are_shuffled_once_by_area_and_day(spark, data_dir, job):
     assert [re.sub(r"#\d+L?", "", e).split(", ")[:-1] for e in exchanges] == [["area_id", "day"]]
 
 
+def _shuffled_by(df) -> list[list[str]]:
+    """The columns of each shuffle by hash, without the number of parts."""
+    return [re.sub(r"#\d+L?", "", keys).split(", ")[:-1]
+            for keys in re.findall(r"Exchange hashpartitioning\((.*?)\)", _plan(df))]
+
+
+def test_revisions_are_compared_without_collecting_versions(spark, data_dir):
+    for job in (jobs.revision_changes, jobs.revision_rate_by_area, jobs.landed_load_preview):
+        assert "collect_set" not in _plan(job(spark, f"{data_dir}/sf0.001"))
+
+
+def test_merged_readings_are_dealt_once_by_ranges_of_days(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    keyed = readings.with_landing(tables.fuel_output(spark, root), tables.report_log(spark, root))
+    plan = _plan(readings.latest_versions(keyed, ["landed_at", "report_id"], deal=readings.by_day_range))
+    assert "Exchange rangepartitioning(day" in plan and plan.count(" Exchange ") == 1
+
+
+def test_areas_are_summed_by_the_hour_where_their_readings_are(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    assert _shuffled_by(jobs.generation_year_over_year(spark, root)) == [
+        ["area_id", "generation_type"], ["area_id", "date"]]
+    by_hour = _shuffled_by(jobs.system_hourly_utc(spark, root))
+    assert by_hour[-1] == ["area_id", "date"] and all(keys[0] == "hour_utc" for keys in by_hour[:-1])
+
+
+def test_checked_rows_are_shuffled_once_unless_copies_abound(spark, data_dir):
+    rows = quality.with_reasons(tables.fuel_output(spark, f"{data_dir}/sf0.001"))
+    assert {tuple(keys) for keys in _shuffled_by(rows) if keys[-1] != "_from"} == {("area_id", "day")}
+
+
+def test_forecast_features_need_no_join(spark, data_dir):
+    hourly = profiles.renewable_hourly(gen.generation_table(tables.fuel_output(spark, f"{data_dir}/sf0.001")))
+    plan = _plan(profiles.lag_features(hourly, hourly))
+    assert "Join" not in plan and "Window" in plan
+
+
 @pytest.mark.parametrize("read", ["table", "stream"])
 def test_whole_documents_are_scanned_one_part_at_a_time(spark, tmp_path, read):
     root, plans = str(tmp_path), []
