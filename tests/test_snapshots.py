@@ -13,7 +13,7 @@ from genmix.operators.generation import record_generation_table
 from genmix.operators.quality import ValidationError, validate
 from genmix.plans import jobs, merge, refresh
 from genmix.schema import FUEL_OUTPUT, GENERATION, GENERATION_COLUMNS, RECORD_COLUMNS, REPORT_LOG
-from genmix.sources import snapshots, tables
+from genmix.sources import snapshots, store, tables
 
 
 def _root(spark) -> str:
@@ -201,3 +201,15 @@ def test_a_rejection_names_every_bad_file(spark, tmp_path):
     bad = refresh.refresh(files, str(tmp_path / "table"))
     assert not bad.accepted and bad.n_bad_files == 25
     assert {r.file_id for r in spark.read.parquet(bad.bad_files).collect()} == set(range(25))
+
+
+def test_partitioned_writes_keep_every_row_and_the_setting(spark, tmp_path):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    with store.unsorted_writes(spark):
+        assert int(spark.conf.get(name)) == store.OPEN_FOLDERS
+    n_folders = 3 * store.OPEN_FOLDERS
+    rows = spark.range(1000).selectExpr("id", f"id % {n_folders} AS year", "IF(id % 7 = 0, 'odd', NULL) AS reason")
+    split = store.write_split(rows, str(tmp_path / "split"), partition_by=("year",))
+    assert (split.clean.count(), split.quarantine.count()) == (857, 143)
+    assert spark.conf.get(name) == before
