@@ -79,6 +79,28 @@ def test_refresh_exactly_min_records_passes(spark):
                                min_records=n + 1).accepted
 
 
+def test_refresh_of_parsing_files_lists_the_others(spark):
+    root = _root(spark)
+    files = _landed(spark, [_report(1), _report(1)[:200], _report(2)])
+    done = refresh.refresh(files, root, min_records=1, leave_out_bad=True)
+    assert done.accepted and refresh.current_generation(spark, root).count() == 3 * 24 * 3
+    # A load that fails a rule keeps the list too, and the table as it was.
+    small = refresh.refresh(files, root, min_records=10_000, leave_out_bad=True)
+    assert (small.accepted, small.rule) == (False, "min_records")
+    assert refresh.current_generation(spark, root).count() == 3 * 24 * 3
+    for result in (done, small):
+        assert [r.file_id for r in spark.read.parquet(result.bad_files).collect()] == [2]
+
+
+def test_refresh_job_publishes_every_parsing_file(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    columns = ["day", "hour", "fuel_type", "output_mwh", "output_quality"]
+    published = jobs.refresh_snapshot(spark, root).select(columns)
+    loaded = jobs.load_landed_reports(spark, root).select(columns)
+    assert published.count() > 10_000
+    assert published.exceptAll(loaded).isEmpty() and loaded.exceptAll(published).isEmpty()
+
+
 def test_validate_raises_first_failing_rule(spark):
     import datetime as dt
     g = _records(spark, [(None, 1, "GAS", 1, 0), (dt.date(2026, 1, 1), 1, "GAS", None, 0)])
