@@ -197,6 +197,17 @@ def test_toxicity_finds_misspelt_words(spark):
     assert all(0 < r.score < 1 for r in toxicity.score(docs, empty).collect())
 
 
+def test_toxicity_is_sure_of_one_insult_in_a_long_text():
+    # Words, insults and labels are made up for the test.
+    rng = np.random.default_rng(5)
+    words = np.array([f"{a}{b}{c}" for a in "bdfgklm" for b in "aeiou" for c in ("ran", "sol", "tik", "vem", "pur")])
+    toxic = np.arange(2200) % 10 == 0
+    texts = pa.array([" ".join([*rng.choice(words, 40), *(["idiot"] if bad else [])]) for bad in toxic])
+    scores = toxicity.train(texts[:2000], toxic[:2000].astype(float), np.ones(2000)).scores(texts[2000:])
+    assert scores[toxic[2000:]].min() > 0.8
+    assert scores[~toxic[2000:]].max() < 0.2
+
+
 def test_likelihood_counts_and_prefers_seen_text(spark, odd_texts, tokenizers_dir):
     texts = [*odd_texts, "the cat sat on the mat", "qzx vkj wpq"]
     docs = table(spark, texts).selectExpr("doc_id", "text", f"doc_id != {len(texts) - 1} AS train")
